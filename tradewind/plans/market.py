@@ -11,7 +11,7 @@ from tradewind import settings
 from tradewind.operators import orders as ops
 from tradewind.operators import watchlist as wl
 from tradewind.operators.baselines import trailing_baseline
-from tradewind.plans.sqlparts import ISSUED_AT_SQL
+from tradewind.plans.sqlparts import ISSUED_AT_SQL, exact_mean_3_sql
 from tradewind.session import output_root, prepare
 from tradewind.sinks.writers import replace_partitions, write_json_once
 from tradewind.sources import tables
@@ -145,3 +145,37 @@ def price_outlier_orders(spark: SparkSession, root: str, as_of=None, low: float
     as_of = settings.as_date(as_of)
     base = trailing_baseline(tables.price_history(spark, root), as_of)
     return ops.price_outliers(tables.market_orders(spark, root), base, low, high)
+
+
+ORDER_BOOK_DEDUP_SQL = """
+SELECT order_id, region_id, type_id, is_buy_order, issued, price, volume_remain, volume_total, copies FROM (
+  SELECT *, COUNT(*) OVER (PARTITION BY order_id) AS copies,
+         ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY volume_remain ASC NULLS LAST,
+                            price ASC NULLS LAST, issued ASC NULLS LAST) AS rn
+  FROM market_orders)
+WHERE rn = 1"""
+
+_CURRENT_ORDERS = """(SELECT * FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY volume_remain ASC NULLS LAST,
+                               price ASC NULLS LAST, issued ASC NULLS LAST) AS rn
+  FROM market_orders) WHERE rn = 1)"""
+
+MARKET_DEPTH_SQL = f"""
+WITH live AS (SELECT * FROM {_CURRENT_ORDERS}
+              WHERE NOT is_buy_order AND volume_remain > 0 AND price IS NOT NULL),
+best AS (SELECT region_id, type_id, MIN(price) AS best_ask FROM live GROUP BY 1, 2)
+SELECT l.region_id, l.type_id, b.best_ask, CAST(SUM(l.volume_remain) AS BIGINT) AS depth_units,
+       COUNT(*) AS depth_orders
+FROM live l JOIN best b USING (region_id, type_id)
+WHERE l.price <= b.best_ask * (1 + 5.0 / 100)
+GROUP BY l.region_id, l.type_id, b.best_ask"""
+
+PRICE_OUTLIER_ORDERS_SQL = f"""
+WITH b AS (SELECT region_id, type_id, {exact_mean_3_sql('average')} AS avg_price
+           FROM price_history WHERE date BETWEEN DATE '2025-01-24' AND DATE '2025-01-31'
+           GROUP BY region_id, type_id)
+SELECT o.order_id, o.region_id, o.type_id, o.price, b.avg_price, o.price / b.avg_price AS ratio,
+       CASE WHEN o.price / b.avg_price < 0.5 THEN 'low' ELSE 'high' END AS side
+FROM market_orders o JOIN b USING (region_id, type_id)
+WHERE NOT o.is_buy_order AND o.volume_remain > 0 AND o.price IS NOT NULL AND b.avg_price IS NOT NULL
+  AND (o.price / b.avg_price < 0.5 OR o.price / b.avg_price > 2.0)"""

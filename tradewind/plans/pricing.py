@@ -395,3 +395,67 @@ def signal_backtest(spark: SparkSession, root: str, first_day=dt.date(2025, 1, 1
     quotes = qt.daily_quotes(orders, first_day, last_day)
     bases = bl.rolling_baseline(tables.price_history(spark, root), first_day, last_day)
     return sg.judge_daily(watched, quotes, bases, first_day, last_day, discount_percent)
+
+
+BASELINE_COVERAGE_SQL = f"""
+SELECT w.region_id, w.type_id,
+       COUNT(DISTINCT h.date) FILTER (WHERE h.date >= DATE '2025-01-24') AS window_days,
+       COUNT(h.date) FILTER (WHERE h.date >= DATE '2025-01-24') AS window_rows,
+       MAX(h.date) AS last_date,
+       COALESCE(BOOL_OR(h.date >= DATE '2025-01-24' AND h.average IS NOT NULL), FALSE) AS has_baseline
+FROM ({_watchlist_sql(settings.DEFAULT_TOP_N)}) w
+LEFT JOIN price_history h ON h.region_id = w.region_id AND h.type_id = w.type_id AND h.date <= DATE '{_D}'
+GROUP BY w.region_id, w.type_id"""
+
+BASELINE_TREND_SQL = f"""
+SELECT c.region_id, c.type_id, c.avg_price AS current_avg, p.avg_price AS previous_avg,
+       (c.avg_price - p.avg_price) / p.avg_price * 100 AS change_pct
+FROM ({_baseline_sql(_D)}) c JOIN ({_baseline_sql(_D - dt.timedelta(days=8))}) p USING (region_id, type_id)
+WHERE c.avg_price IS NOT NULL AND p.avg_price IS NOT NULL"""
+
+QUOTE_MODE_COMPARE_SQL = f"""
+WITH b AS ({_baseline_sql(_D)}),
+n AS ({_quote_sql(_D)}),
+l AS ({LOWEST_QUOTE_SQL})
+SELECT w.region_id, w.type_id, n.price AS newest_price, l.price AS lowest_price, n.price - l.price AS gap,
+       b.avg_price,
+       CASE WHEN b.avg_price IS NULL THEN 'NO_BASELINE'
+            WHEN n.price <= b.avg_price - b.avg_price * 3.0 / 100.0 THEN 'GOOD' ELSE 'NOT_GOOD' END AS newest_status,
+       CASE WHEN b.avg_price IS NULL THEN 'NO_BASELINE'
+            WHEN l.price <= b.avg_price - b.avg_price * 3.0 / 100.0 THEN 'GOOD' ELSE 'NOT_GOOD' END AS lowest_status
+FROM ({_watchlist_sql(settings.DEFAULT_TOP_N)}) w JOIN n USING (region_id, type_id)
+JOIN l USING (region_id, type_id) LEFT JOIN b USING (region_id, type_id)"""
+
+NAMED_SIGNALS_SQL = f"""
+SELECT s.region_id, s.type_id, COALESCE(NULLIF(trim(i.name), ''), 'Unknown type') AS item_name,
+       i.description, 3.0 AS discount_percent, s.price, s.avg_price, s.target_price, s.status
+FROM ({_signal_sql(_D, settings.DEFAULT_TOP_N, settings.DEFAULT_DISCOUNT_PERCENT)}) s
+LEFT JOIN item_types i ON i.type_id = s.type_id"""
+
+ITEM_CATALOG_SQL = """
+SELECT type_id, COALESCE(NULLIF(trim(name), ''), 'Unknown type') AS name, description, published
+FROM item_types"""
+
+SIGNAL_BACKTEST_SQL = f"""
+WITH days AS (SELECT CAST(d AS DATE) AS as_of FROM range(DATE '2025-01-01', DATE '2025-02-01', INTERVAL 1 DAY) t(d)),
+w AS ({_watchlist_sql(settings.DEFAULT_TOP_N)}),
+e AS ({ELIGIBLE_SELLS_SQL}),
+q AS (SELECT * FROM (
+        SELECT w.region_id, w.type_id, days.as_of, e.price,
+               ROW_NUMBER() OVER (PARTITION BY w.region_id, w.type_id, days.as_of
+                                  ORDER BY e.issued_at DESC, e.price, e.order_id) AS rn
+        FROM w CROSS JOIN days
+        JOIN e ON e.region_id = w.region_id AND e.type_id = w.type_id
+              AND CAST(e.issued_at AS DATE) BETWEEN days.as_of - 1 AND days.as_of)
+      WHERE rn = 1),
+b AS (SELECT w.region_id, w.type_id, days.as_of, {exact_mean_3_sql('h.average')} AS avg_price
+      FROM w CROSS JOIN days
+      JOIN price_history h ON h.region_id = w.region_id AND h.type_id = w.type_id
+                          AND h.date BETWEEN days.as_of - 7 AND days.as_of
+      GROUP BY w.region_id, w.type_id, days.as_of)
+SELECT w.region_id, w.type_id, days.as_of, q.price, b.avg_price,
+       b.avg_price - b.avg_price * 3.0 / 100.0 AS target_price,
+       CASE WHEN q.price IS NULL THEN 'NO_PRICE' WHEN b.avg_price IS NULL THEN 'NO_BASELINE'
+            WHEN q.price <= b.avg_price - b.avg_price * 3.0 / 100.0 THEN 'GOOD' ELSE 'NOT_GOOD' END AS status
+FROM w CROSS JOIN days
+LEFT JOIN q USING (region_id, type_id, as_of) LEFT JOIN b USING (region_id, type_id, as_of)"""
