@@ -39,10 +39,14 @@ def scoped_orders(orders: DataFrame, region_ids: Iterable[int], type_ids: Iterab
 
 
 def orders_on_day(orders: DataFrame, day: dt.date) -> DataFrame:
-    """Orders whose issue instant lies on one UTC day, with ``issued`` parsed."""
+    """Orders whose issue instant lies on one UTC day, with ``issued`` parsed.
+
+    The text range on the raw value reaches the scan; a well-formed value in
+    that range names an instant of the day, so only validity is left to test.
+    """
     parsed = (orders.filter(issued_day_range(day, day))
               .withColumn("issued", issued_instant("issued")))
-    return parsed.filter(F.to_date("issued") == F.lit(day))
+    return parsed.filter(F.col("issued").isNotNull())
 
 
 def validate_orders(orders: DataFrame) -> DataFrame:

@@ -25,13 +25,14 @@ def eligible_sells(orders: DataFrame, first_day: dt.date, last_day: dt.date) ->
 
     Adds ``issued_at`` (timestamp) and ``issued_day`` (its UTC date). The
     side, stock, price and text-range tests reach the Parquet scan.
+    A well-formed issue time starts with its date, so within the text range
+    every parsed value already lies in the days; only validity is left to test.
     """
     base = (in_stock(sell_orders(orders))
             .filter(F.col("price").isNotNull() & issued_day_range(first_day, last_day)))
     parsed = base.withColumn("issued_at", issued_instant("issued"))
     return (parsed.filter(F.col("issued_at").isNotNull())
-            .withColumn("issued_day", F.to_date("issued_at"))
-            .filter(F.col("issued_day").between(F.lit(first_day), F.lit(last_day))))
+            .withColumn("issued_day", F.to_date("issued_at")))
 
 
 def newest_per_group(eligible: DataFrame, keys: list[str]) -> DataFrame:
