@@ -73,3 +73,11 @@ def test_alert_rows_match_restatement(spark, data_dir):
         "region_id", "type_id", "subscriber_id", "copy", "as_of", "item_name", "subscriber_name",
         "email_address", "price", "avg_price", "target_price")
     assert_same(got, root, alerting.ALERT_ROWS_SQL)
+
+
+def test_daily_run_alerts_match_restatement(spark, data_dir, scratch_dir):
+    root = os.path.join(data_dir, "odd")
+    got = alerting.daily_alert_run(spark, root, out=scratch_dir).select(
+        "region_id", "type_id", "subscriber_id", "copy", "as_of", "item_name", "subscriber_name",
+        "email_address", "price", "avg_price", "target_price")
+    assert_same(got, root, alerting.DAILY_ALERT_ROWS_SQL)

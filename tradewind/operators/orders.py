@@ -99,15 +99,15 @@ def bid_ask_spread(orders: DataFrame) -> DataFrame:
 def market_depth(current_orders: DataFrame, band_percent: float = 5.0) -> DataFrame:
     """Units and orders on sale within ``band_percent`` of the best ask.
 
-    Input is one row per order (see :func:`dedup_orders`). The best ask is a
-    per-key minimum; the depth sums over the same key, so both run as window
-    aggregates over one shuffle by key.
+    Input is one row per order (see :func:`dedup_orders`). The best ask per
+    key is a partial aggregate; orders are joined back to it on the key, a
+    join that adaptive execution splits when one item holds most orders.
     """
-    from pyspark.sql import Window
     live = sell_orders(in_stock(current_orders)).filter(F.col("price").isNotNull())
-    w = Window.partitionBy("region_id", "type_id")
-    with_best = live.withColumn("best_ask", F.min("price").over(w))
-    near = with_best.filter(F.col("price") <= F.col("best_ask") * (1 + F.lit(band_percent) / 100))
+    best = live.groupBy("region_id", "type_id").agg(F.min("price").alias("best_ask"))
+    near = (live.select("region_id", "type_id", "price", "volume_remain")
+            .join(best, ["region_id", "type_id"])
+            .filter(F.col("price") <= F.col("best_ask") * (1 + F.lit(band_percent) / 100)))
     return (near.groupBy("region_id", "type_id", "best_ask")
             .agg(F.sum("volume_remain").alias("depth_units"),
                  F.count(F.lit(1)).alias("depth_orders")))

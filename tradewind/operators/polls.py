@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.operators.sequence import with_previous
 from tradewind.sources import polls as pl
 
 KEY = ["region_id", "type_id"]
@@ -38,13 +39,13 @@ def book_changes(accepted_polls: DataFrame, order_rows: DataFrame) -> DataFrame:
 
     ``accepted_polls``: one row per accepted poll (poll_id, key, polled_at).
     ``order_rows``: its orders (poll_id, order_id, volume_remain, price).
-    Each poll learns its predecessor from a window over poll metadata only;
+    Each poll learns its predecessor from poll metadata only (see
+    :func:`tradewind.operators.sequence.with_previous`);
     orders are then matched by a full outer join on (poll, order_id), where
     the previous poll's orders are re-keyed to the poll that follows it.
     """
-    seq = Window.partitionBy(*KEY).orderBy("polled_at", "poll_id")
-    chain = (accepted_polls.select("poll_id", *KEY, "polled_at")
-             .withColumn("prev_poll_id", F.lag("poll_id").over(seq))
+    chain = (with_previous(accepted_polls.select("poll_id", *KEY, "polled_at"), KEY, "polled_at", "poll_id",
+                           ["poll_id"])
              .filter(F.col("prev_poll_id").isNotNull())
              .select("poll_id", "prev_poll_id", *KEY))
     one = (order_rows.groupBy("poll_id", "order_id")

@@ -155,3 +155,16 @@ def daily_alert_run(spark: SparkSession, root: str, as_of=None, top_n: int = set
     alerts = alerts_for(sig, pairs, tables.item_types(spark, root), discount_percent)
     write_outbox(alerts, f"{out}/outbox")
     return read_outbox(spark, f"{out}/outbox", as_of)
+
+
+# Alerts of the daily run: copies come from the subscriptions after the request log.
+DAILY_ALERT_ROWS_SQL = f"""
+WITH s AS ({pricing._signal_sql(settings.DEFAULT_AS_OF, settings.DEFAULT_TOP_N, settings.DEFAULT_DISCOUNT_PERCENT)}),
+c AS ({audience.SUBSCRIPTION_MERGE_SQL})
+SELECT s.region_id, s.type_id, p.subscriber_id, CAST(k.copy AS INTEGER) AS copy, s.as_of,
+       COALESCE(NULLIF(trim(i.name), ''), 'Unknown type') AS item_name,
+       p.name AS subscriber_name, p.email_address, s.price, s.avg_price, s.target_price
+FROM s JOIN c USING (region_id) JOIN subscribers p USING (subscriber_id)
+LEFT JOIN item_types i ON i.type_id = s.type_id,
+     range(1, c.copies + 1) k(copy)
+WHERE s.status = 'GOOD'"""
