@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tradewind import settings
 from tradewind.functions.text import email_well_formed, normalized_email
 from tradewind.operators import subscriptions as sb
 from tradewind.session import output_root, prepare
 from tradewind.sinks.writers import read_or_empty, replace_partitions
 from tradewind.sources import tables
-from pyspark.sql import types as T
 
 _ACTION = "lower(trim(action))"
 
@@ -114,7 +115,6 @@ def subscription_merge_job(spark: SparkSession, root: str, as_of=None, out: str
     The stored table keeps one row per copy, in a partition per evaluation
     day that is swapped in whole at commit. Returns copies per pair.
     """
-    from tradewind import settings
     prepare(spark)
     as_of = settings.as_date(as_of)
     merged = sb.merged_subscriptions(tables.subscriptions(spark, root), tables.subscription_log(spark, root))
@@ -172,7 +172,6 @@ def assign_subscriber_ids(spark: SparkSession, root: str, out: str | None = None
     name, address, creation time and position among identical rows. New ids
     are written to an id store before use, so every run returns the same id.
     """
-    from pyspark.sql import Window
     prepare(spark)
     out = out or output_root(spark, root, "subscriber_ids")
     people = tables.subscribers(spark, root)

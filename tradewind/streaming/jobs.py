@@ -20,12 +20,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradewind import settings
-from tradewind.functions.pricing import GOOD, NO_PRICE, exact_sum
-from tradewind.operators import alerts as al
+from tradewind.functions.pricing import GOOD, NO_PRICE, exact_sum, mean_from_parts_3
+from tradewind.functions.text import alert_id
 from tradewind.operators import subscriptions as sb
 from tradewind.operators.watchlist import rank_top_n
+from tradewind.plans.sizing import join_small
 from tradewind.session import output_root, prepare
 from tradewind.sinks.writers import read_or_empty, replace_partitions, stage
 from tradewind.sources import polls as pl
@@ -65,8 +67,7 @@ def _batch_writer(path: str, partition_cols: tuple[str, ...] = ()):
     return write
 
 
-def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    from pyspark.sql import types as T
+def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     return read_or_empty(spark, path, full).drop("batch_id")
 
@@ -110,8 +111,20 @@ def _verdicts_of(batch: DataFrame, root: str, top_n: int, discount_percent: floa
                           top_n, discount_percent)
 
 
-_VERDICT_SCHEMA = "poll_id long, region_id long, type_id long, polled_at timestamp, as_of date, " \
-                  "price double, avg_price double, target_price double, status string"
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+_LONG, _DOUBLE, _TS, _STR = T.LongType(), T.DoubleType(), T.TimestampType(), T.StringType()
+VERDICTS = _schema(("poll_id", _LONG), ("region_id", _LONG), ("type_id", _LONG), ("polled_at", _TS),
+                   ("as_of", T.DateType()), ("price", _DOUBLE), ("avg_price", _DOUBLE),
+                   ("target_price", _DOUBLE), ("status", _STR))
+HOURLY_COUNTS = _schema(("region_id", _LONG), ("window_start", _TS), ("judged", _LONG), ("good", _LONG),
+                        ("no_price", _LONG))
+STREAM_ALERTS = _schema(("alert_id", _STR), ("poll_id", _LONG), ("region_id", _LONG), ("type_id", _LONG),
+                        ("polled_at", _TS), ("subscriber_id", _STR), ("copy", T.IntegerType()),
+                        ("email_address", _STR), ("price", _DOUBLE), ("target_price", _DOUBLE))
+SUBSCRIPTION_COPIES = _schema(("region_id", _LONG), ("subscriber_id", _STR), ("copies", _LONG))
 
 
 def _verdict_table(spark: SparkSession, root: str, out: str, top_n: int, discount_percent: float) -> str:
@@ -126,8 +139,7 @@ def _verdict_table(spark: SparkSession, root: str, out: str, top_n: int, discoun
 
 
 def _read_verdicts(spark: SparkSession, path: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-    return _read_batches(spark, path, _parse_datatype_string(_VERDICT_SCHEMA)).select(*vd.VERDICT_COLUMNS)
+    return _read_batches(spark, path, VERDICTS).select(*vd.VERDICT_COLUMNS)
 
 
 def stream_signal_job(spark: SparkSession, root: str, top_n: int = settings.DEFAULT_TOP_N,
@@ -160,9 +172,7 @@ def stream_alert_counts(spark: SparkSession, root: str, top_n: int = settings.DE
         _batch_writer(path)(counts, batch_id)
 
     _run(deduped_polls(spark, root).writeStream.foreachBatch(write), f"{out}/checkpoint")
-    from pyspark.sql.types import _parse_datatype_string
-    parts = _read_batches(spark, path, _parse_datatype_string(
-        "region_id long, window_start timestamp, judged long, good long, no_price long"))
+    parts = _read_batches(spark, path, HOURLY_COUNTS)
     return (parts.groupBy("region_id", "window_start")
             .agg(F.sum("judged").alias("judged"), F.sum("good").alias("good"), F.sum("no_price").alias("no_price")))
 
@@ -200,10 +210,8 @@ def stream_alert_job(spark: SparkSession, root: str, top_n: int = settings.DEFAU
         s = batch.sparkSession
         good = _verdicts_of(batch, root, top_n, discount_percent).filter(F.col("status") == GOOD)
         pairs = sb.known_pairs(tables.subscriptions(s, root), tables.subscribers(s, root))
-        from tradewind.plans.sizing import join_small
         hits = sb.expand_copies(join_small(pairs, good.select(
             "poll_id", "region_id", "type_id", "polled_at", "price", "target_price"), ["region_id"]))
-        from tradewind.functions.text import alert_id
         alerts = hits.select(
             alert_id("region_id", "type_id", "polled_at", "subscriber_id", "copy").alias("alert_id"),
             "poll_id", "region_id", "type_id", "polled_at", "subscriber_id", F.col("copy").cast("int").alias("copy"),
@@ -211,10 +219,7 @@ def stream_alert_job(spark: SparkSession, root: str, top_n: int = settings.DEFAU
         _batch_writer(path)(alerts, batch_id)
 
     _run(deduped_polls(spark, root).writeStream.foreachBatch(write), f"{out}/checkpoint")
-    from pyspark.sql.types import _parse_datatype_string
-    return _read_batches(spark, path, _parse_datatype_string(
-        "alert_id string, poll_id long, region_id long, type_id long, polled_at timestamp, "
-        "subscriber_id string, copy int, email_address string, price double, target_price double"))
+    return _read_batches(spark, path, STREAM_ALERTS)
 
 
 def latest_book_per_key(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -280,7 +285,6 @@ def stream_history_baselines(spark: SparkSession, root: str, out: str | None = N
     cols = [*KEY, "as_of", "avg_price", "traded_volume", "history_rows"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        from tradewind.functions.pricing import mean_from_parts_3
         changed = batch.select(*KEY, "as_of", mean_from_parts_3("avg_sum", "avg_n").alias("avg_price"),
                                "traded_volume", "history_rows")
         s = batch.sparkSession
@@ -307,15 +311,12 @@ def stream_subscription_state(spark: SparkSession, root: str, out: str | None =
     _session_for_streams(spark)
     out = out or output_root(spark, root, "stream_subscription_state")
     log_path, pub_path = f"{out}/requests", f"{out}/current"
-    pub_schema = "region_id long, subscriber_id string, copies long"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         _batch_writer(log_path)(batch, batch_id)
         base = tables.subscriptions(s, root)
-        from pyspark.sql.types import _parse_datatype_string
-        pub_t = _parse_datatype_string(pub_schema)
-        published = read_or_empty(s, pub_path, pub_t)
+        published = read_or_empty(s, pub_path, SUBSCRIPTION_COPIES)
         if batch_id == 0 or not published.take(1):
             published = sb.copy_counts(base)
         log = _read_batches(s, log_path, schemas.SUBSCRIPTION_LOG)
