@@ -36,6 +36,8 @@ CASES = [
     (pricing.named_signals, pricing.NAMED_SIGNALS_SQL),
     (pricing.item_catalog, pricing.ITEM_CATALOG_SQL),
     (pricing.signal_backtest, pricing.SIGNAL_BACKTEST_SQL),
+    (pricing.quote_staleness, pricing.QUOTE_STALENESS_SQL),
+    (pricing.price_volatility, pricing.PRICE_VOLATILITY_SQL),
     (history.history_archive_job, history.HISTORY_ARCHIVE_SQL),
     (history.traded_value_by_region_day, history.TRADED_VALUE_BY_REGION_DAY_SQL),
     (history.weekly_history_rollup, history.WEEKLY_HISTORY_ROLLUP_SQL),

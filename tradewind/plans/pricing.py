@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind import settings
-from tradewind.functions.pricing import GOOD, NO_BASELINE, NO_PRICE, NOT_GOOD, target_price, verdict
+from tradewind.functions.pricing import (GOOD, NO_BASELINE, NO_PRICE, NOT_GOOD, exact_mean_3, target_price,
+                                         verdict)
+from tradewind.functions.timefmt import issued_instant
 from tradewind.operators import baselines as bl
 from tradewind.operators import quotes as qt
 from tradewind.operators import signals as sg
 from tradewind.operators import watchlist as wl
+from tradewind.operators.orders import in_stock, sell_orders
 from tradewind.plans.sizing import join_small
 from tradewind.plans.sqlparts import ELIGIBLE_SELLS_SQL, exact_mean_3_sql
 from tradewind.session import output_root, prepare
@@ -459,3 +462,67 @@ SELECT w.region_id, w.type_id, days.as_of, q.price, b.avg_price,
             WHEN q.price <= b.avg_price - b.avg_price * 3.0 / 100.0 THEN 'GOOD' ELSE 'NOT_GOOD' END AS status
 FROM w CROSS JOIN days
 LEFT JOIN q USING (region_id, type_id, as_of) LEFT JOIN b USING (region_id, type_id, as_of)"""
+
+
+# ---------------------------------------------------------------- diagnostics
+
+QUOTE_STALENESS_SQL = f"""
+WITH e AS (SELECT region_id, type_id, MAX(issued_at) AS last_listed, COUNT(*) AS live_orders
+           FROM ({ELIGIBLE_SELLS_SQL}) WHERE issued_at < TIMESTAMP '{_D + dt.timedelta(days=1)} 00:00:00'
+           GROUP BY region_id, type_id)
+SELECT w.region_id, w.type_id, e.last_listed,
+       CAST(DATE '{_D}' - CAST(e.last_listed AS DATE) AS BIGINT) AS days_since,
+       COALESCE(CAST(e.last_listed AS DATE) >= DATE '{_D - dt.timedelta(days=1)}', FALSE) AS quotable,
+       COALESCE(e.live_orders, 0) AS live_orders
+FROM ({_watchlist_sql(settings.DEFAULT_TOP_N)}) w LEFT JOIN e USING (region_id, type_id)"""
+
+PRICE_VOLATILITY_SQL = f"""
+SELECT region_id, type_id, COUNT(DISTINCT date) AS days, {exact_mean_3_sql('average')} AS avg_price,
+       stddev_samp(average) AS stddev_price, stddev_samp(average) / avg(average) AS cv,
+       MIN(average) AS min_average, MAX(average) AS max_average
+FROM price_history WHERE date BETWEEN DATE '{_D - dt.timedelta(days=7)}' AND DATE '{_D}'
+GROUP BY region_id, type_id"""
+
+
+def quote_staleness(spark: SparkSession, root: str, as_of=None,
+                    top_n: int = settings.DEFAULT_TOP_N) -> DataFrame:
+    """How old each watched item's newest in-stock sell order is on ``as_of``.
+
+    Quotes only look at orders issued on as_of and the day before, so a
+    watched item whose newest live listing is older gets NO_PRICE although it
+    is on sale. This lists every watched key with its newest valid in-stock
+    sell issued up to the end of as_of, the days since, whether the quote
+    window reaches it, and how many such orders it has.
+    """
+    prepare(spark)
+    as_of = settings.as_date(as_of)
+    orders = tables.market_orders(spark, root)
+    end = (as_of + dt.timedelta(days=1)).isoformat()
+    live = (in_stock(sell_orders(orders))
+            .filter(F.col("price").isNotNull() & (F.col("issued") < F.lit(end)))
+            .withColumn("issued_at", issued_instant("issued"))
+            .filter(F.col("issued_at").isNotNull()))
+    last = live.groupBy(*KEY).agg(F.max("issued_at").alias("last_listed"),
+                                  F.count(F.lit(1)).alias("live_orders"))
+    days = F.datediff(F.lit(as_of), F.to_date("last_listed")).cast("long")
+    return (wl.watchlist(orders, top_n).select(*KEY).join(last, KEY, "left")
+            .select(*KEY, "last_listed", days.alias("days_since"),
+                    F.coalesce(days <= settings.FALLBACK_DAYS, F.lit(False)).alias("quotable"),
+                    F.coalesce("live_orders", F.lit(0)).alias("live_orders")))
+
+
+def price_volatility(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Spread of daily average prices over the trailing window, per region and item.
+
+    A discount that is small against an item's usual day-to-day swing fires
+    on noise, and one that is large never fires; the coefficient of variation
+    beside the baseline shows which discount suits which item.
+    """
+    as_of = settings.as_date(as_of)
+    window = bl.history_in_range(tables.price_history(spark, root),
+                                 as_of - dt.timedelta(days=settings.LOOKBACK_DAYS), as_of)
+    return (window.groupBy(*KEY)
+            .agg(F.count_distinct("date").alias("days"), exact_mean_3("average").alias("avg_price"),
+                 F.stddev_samp("average").alias("stddev_price"),
+                 (F.stddev_samp("average") / F.avg("average")).alias("cv"),
+                 F.min("average").alias("min_average"), F.max("average").alias("max_average")))
