@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradewind import settings
 from tradewind.operators import history as hi
 from tradewind.session import output_root, prepare
-from tradewind.sinks.writers import read_or_empty, replace_partitions, stage
+from tradewind.sinks.writers import read_or_empty, replace_partitions, rows_in_partitions_of, stage
 from tradewind.sources import schemas, tables
 
 _LATEST = """(SELECT * EXCLUDE (rn) FROM (
@@ -47,15 +47,14 @@ WHERE rank <= 50"""
 def merge_into_archive(incoming: DataFrame, archive_path: str, staging_root: str) -> DataFrame:
     """Merge landed history into the archive stored at ``archive_path``.
 
-    Only regions present in ``incoming`` are rewritten. Their stored rows and
+    Only regions present in ``incoming`` are read and rewritten. Their stored rows and
     the new rows are reduced with :func:`latest_fetch`, the result is staged
     under ``staging_root`` (it is computed from the files it will replace),
     and then swapped in per region partition. Returns the staged rows.
     """
     spark = incoming.sparkSession
     stored = read_or_empty(spark, archive_path, schemas.PRICE_HISTORY)
-    regions = incoming.select("region_id").distinct()
-    affected = stored.join(regions, "region_id", "left_semi").select(*hi.HISTORY_COLUMNS)
+    affected = rows_in_partitions_of(stored, incoming, "region_id").select(*hi.HISTORY_COLUMNS)
     merged = hi.latest_fetch(affected.unionByName(incoming.select(*hi.HISTORY_COLUMNS)))
     staged = stage(merged, staging_root)
     replace_partitions(staged, archive_path, ["region_id"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_json_once(df: DataFrame, path: str) -> bool:
@@ -63,3 +64,22 @@ def read_or_empty(spark: SparkSession, path: str, schema, fmt: str = "parquet")
     if path_exists(spark, path):
         return spark.read.schema(schema).format(fmt).load(path)
     return spark.createDataFrame([], schema)
+
+
+# Partition values named in a literal filter; beyond this a join is used.
+MAX_PRUNED_PARTITIONS = 10_000
+
+
+def rows_in_partitions_of(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
+    """Stored rows whose partition value ``column`` occurs in ``incoming``.
+
+    A literal IN list on the partition column lets Spark skip the files of
+    every other partition; a join would read them all. An update touches few
+    partitions (a few regions, a few days), so only their values are read;
+    past ``MAX_PRUNED_PARTITIONS`` values the rows are matched by a semi-join.
+    """
+    values = incoming.select(column).distinct()
+    found = [r[0] for r in values.limit(MAX_PRUNED_PARTITIONS + 1).collect()]
+    if len(found) <= MAX_PRUNED_PARTITIONS:
+        return stored.filter(F.col(column).isin(found))
+    return stored.join(values, column, "left_semi")

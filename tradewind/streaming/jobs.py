@@ -29,7 +29,7 @@ from tradewind.operators import subscriptions as sb
 from tradewind.operators.watchlist import rank_top_n
 from tradewind.plans.sizing import join_small
 from tradewind.session import output_root, prepare
-from tradewind.sinks.writers import read_or_empty, replace_partitions, stage
+from tradewind.sinks.writers import read_or_empty, replace_partitions, rows_in_partitions_of, stage
 from tradewind.sources import polls as pl
 from tradewind.sources import schemas, tables
 from tradewind.streaming import verdicts as vd
@@ -53,6 +53,18 @@ def _session_for_streams(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _once(fn):
+    """Persist the micro-batch while ``fn`` uses it, so several writes from
+    one batch do not each re-run the stream's stateful operators."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            fn(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -101,7 +113,7 @@ def stream_poll_ingest(spark: SparkSession, root: str, out: str | None = None) -
         _batch_writer(orders_path, ("region_id",))(orders.select(*pl.POLL_ORDER_COLUMNS), batch_id)
         _batch_writer(rejects_path)(rejected, batch_id)
 
-    _run(deduped_polls(spark, root).writeStream.foreachBatch(write), f"{out}/checkpoint")
+    _run(deduped_polls(spark, root).writeStream.foreachBatch(_once(write)), f"{out}/checkpoint")
     return spark.read.parquet(orders_path).select(*pl.POLL_ORDER_COLUMNS)
 
 
@@ -134,7 +146,7 @@ def _verdict_table(spark: SparkSession, root: str, out: str, top_n: int, discoun
     def write(batch: DataFrame, batch_id: int) -> None:
         _batch_writer(path)(_verdicts_of(batch, root, top_n, discount_percent), batch_id)
 
-    _run(deduped_polls(spark, root).writeStream.foreachBatch(write), f"{out}/checkpoint")
+    _run(deduped_polls(spark, root).writeStream.foreachBatch(_once(write)), f"{out}/checkpoint")
     return path
 
 
@@ -171,7 +183,7 @@ def stream_alert_counts(spark: SparkSession, root: str, top_n: int = settings.DE
                        F.count(F.when(F.col("status") == NO_PRICE, F.lit(1))).alias("no_price")))
         _batch_writer(path)(counts, batch_id)
 
-    _run(deduped_polls(spark, root).writeStream.foreachBatch(write), f"{out}/checkpoint")
+    _run(deduped_polls(spark, root).writeStream.foreachBatch(_once(write)), f"{out}/checkpoint")
     parts = _read_batches(spark, path, HOURLY_COUNTS)
     return (parts.groupBy("region_id", "window_start")
             .agg(F.sum("judged").alias("judged"), F.sum("good").alias("good"), F.sum("no_price").alias("no_price")))
@@ -218,7 +230,7 @@ def stream_alert_job(spark: SparkSession, root: str, top_n: int = settings.DEFAU
             "email_address", "price", "target_price")
         _batch_writer(path)(alerts, batch_id)
 
-    _run(deduped_polls(spark, root).writeStream.foreachBatch(write), f"{out}/checkpoint")
+    _run(deduped_polls(spark, root).writeStream.foreachBatch(_once(write)), f"{out}/checkpoint")
     return _read_batches(spark, path, STREAM_ALERTS)
 
 
@@ -289,13 +301,12 @@ def stream_history_baselines(spark: SparkSession, root: str, out: str | None = N
                                "traded_volume", "history_rows")
         s = batch.sparkSession
         stored = read_or_empty(s, path, changed.schema)
-        days = changed.select("as_of").distinct()
-        keep = (stored.join(days, "as_of", "left_semi")
+        keep = (rows_in_partitions_of(stored, changed, "as_of")
                 .join(changed.select(*KEY, "as_of"), [*KEY, "as_of"], "left_anti"))
         merged = stage(keep.select(*cols).unionByName(changed.select(*cols)), f"{out}/_staging")
         replace_partitions(merged, path, ["as_of"])
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(write), f"{out}/checkpoint")
+    _run(agg.writeStream.outputMode("update").foreachBatch(_once(write)), f"{out}/checkpoint")
     return spark.read.parquet(path).select(*cols)
 
 
@@ -328,5 +339,5 @@ def stream_subscription_state(spark: SparkSession, root: str, out: str | None =
         result.write.mode("overwrite").parquet(pub_path)
 
     logs = tables.read_table_stream(spark, root, "subscription_log")
-    _run(logs.writeStream.foreachBatch(write), f"{out}/checkpoint")
+    _run(logs.writeStream.foreachBatch(_once(write)), f"{out}/checkpoint")
     return spark.read.parquet(pub_path).select(*sb.PAIR, "copies")
