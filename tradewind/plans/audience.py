@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tradewind import settings
 from tradewind.functions.text import email_well_formed, normalized_email
 from tradewind.operators import subscriptions as sb
+from tradewind.plans.sizing import materialize
 from tradewind.session import output_root, prepare
 from tradewind.sinks.writers import read_or_empty, replace_partitions
 from tradewind.sources import tables
@@ -113,11 +114,13 @@ def subscription_merge_job(spark: SparkSession, root: str, as_of=None, out: str
     """Apply the request log to the subscriptions and store the new multiset.
 
     The stored table keeps one row per copy, in a partition per evaluation
-    day that is swapped in whole at commit. Returns copies per pair.
+    day that is swapped in whole at commit. Copies per pair are computed
+    once (checkpointed), then written and returned.
     """
     prepare(spark)
     as_of = settings.as_date(as_of)
-    merged = sb.merged_subscriptions(tables.subscriptions(spark, root), tables.subscription_log(spark, root))
+    merged = materialize(sb.merged_subscriptions(tables.subscriptions(spark, root),
+                                                 tables.subscription_log(spark, root)))
     out = out or output_root(spark, root, "subscriptions")
     write_subscriptions(sb.expand_copies(merged).withColumn("as_of", F.lit(as_of)), out)
     return merged.select("region_id", "subscriber_id", "copies")

@@ -86,11 +86,20 @@ def watchlist_job(spark: SparkSession, root: str, top_n: int = settings.DEFAULT_
     prepare(spark)
     top_n = settings.check_top_n(top_n)
     result = wl.watchlist(tables.market_orders(spark, root), top_n)
-    out = out or output_root(spark, root, "watchlist")
-    write_json_once(result.coalesce(1), f"{out}/top_n={top_n}")
+    write_watchlist(result, out or output_root(spark, root, "watchlist"), top_n)
     return result
 
 
+def write_watchlist(watched: DataFrame, out: str, top_n: int) -> bool:
+    """Write a computed watchlist as JSON lines under ``<out>/top_n=<N>``, once.
+
+    The watchlist holds at most top_n rows per region, so one file suffices.
+    Returns True when this call wrote it.
+    """
+    return write_json_once(watched.select("region_id", "type_id", "total_volume", "rank").coalesce(1),
+                           f"{out}/top_n={top_n}")
+
+
 def scoped_orders(spark: SparkSession, root: str, region_ids=(41000001, 41000003),
                   type_ids=(900001, 900002, 20000000)) -> DataFrame:
     """Sell orders of chosen regions and items, as a region and item query returns them."""

@@ -16,7 +16,7 @@ from tradewind.operators import quotes as qt
 from tradewind.operators import signals as sg
 from tradewind.operators import watchlist as wl
 from tradewind.operators.orders import in_stock, sell_orders
-from tradewind.plans.sizing import join_small
+from tradewind.plans.sizing import join_small, materialize
 from tradewind.plans.sqlparts import ELIGIBLE_SELLS_SQL, exact_mean_3_sql
 from tradewind.session import output_root, prepare
 from tradewind.sinks.writers import replace_partitions
@@ -256,13 +256,28 @@ def quote_or_infinity(spark: SparkSession, root: str, as_of=None,
 
 
 def _watched_quotes(orders: DataFrame, as_of: dt.date, top_n: int):
-    watched = wl.watchlist(orders, top_n).select(*KEY)
-    quotes = qt.current_quote(orders, as_of)
-    priced = quotes.join(watched, KEY, "left_semi")
-    unpriced_keys = watched.join(quotes.select(*KEY), KEY, "left_anti")
+    """(quotes of watched keys, watched keys without a quote).
+
+    Quotes are checkpointed (one row per key), so the quarantine write and
+    the returned quotes do not scan the order book again.
+    """
+    watched = wl.watchlist(orders, top_n)
+    return split_watched(watched, materialize(qt.current_quote(orders, as_of)))
+
+
+def split_watched(watched: DataFrame, quotes: DataFrame):
+    """(quotes of watched keys, watched keys without a quote) from computed frames."""
+    keys = watched.select(*KEY)
+    priced = quotes.join(keys, KEY, "left_semi")
+    unpriced_keys = keys.join(quotes.select(*KEY), KEY, "left_anti")
     return priced, unpriced_keys
 
 
+def write_quarantine(orders: DataFrame, unpriced_keys: DataFrame, as_of: dt.date, out: str) -> None:
+    """Replace the day's quarantine with every landed row of the unpriced keys."""
+    replace_partitions(unpriced_orders(orders, unpriced_keys, as_of), f"{out}/quarantine", ["as_of", "region_id"])
+
+
 def unpriced_orders(orders: DataFrame, unpriced_keys: DataFrame, as_of: dt.date) -> DataFrame:
     """Every landed row of the given keys, with reason 'no_quote' and as_of.
 
@@ -297,8 +312,7 @@ def quote_quarantine_job(spark: SparkSession, root: str, as_of=None, top_n: int
     as_of = settings.as_date(as_of)
     orders = tables.market_orders(spark, root)
     priced, unpriced = _watched_quotes(orders, as_of, top_n)
-    out = out or output_root(spark, root, "quote_quarantine")
-    replace_partitions(unpriced_orders(orders, unpriced, as_of), f"{out}/quarantine", ["as_of", "region_id"])
+    write_quarantine(orders, unpriced, as_of, out or output_root(spark, root, "quote_quarantine"))
     return priced.select(*KEY, "as_of", "order_id", "issued", "price", "volume_remain")
 
 

@@ -8,6 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def balanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    The rebalance hint shuffles by the partition columns and lets adaptive
+    execution coalesce small groups and split large ones, so each output
+    partition gets a few evenly sized files instead of one file per task,
+    and a partition holding most rows is still written by many tasks.
+    """
+    return df.hint("rebalance", *partition_cols) if partition_cols else df
+
+
 def write_json_once(df: DataFrame, path: str) -> bool:
     """Write JSON lines unless output already exists at ``path``.
 
@@ -26,7 +37,7 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt:
     each partition in at job commit, so a rerun for the same partition
     replaces it instead of adding rows, and a failed run leaves the old one.
     """
-    (df.write.mode("overwrite")
+    (balanced(df, partition_cols).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
        .format(fmt)
@@ -34,7 +45,7 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt:
 
 
 def append_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    df.write.mode("append").partitionBy(*partition_cols).format(fmt).save(path)
+    balanced(df, partition_cols).write.mode("append").partitionBy(*partition_cols).format(fmt).save(path)
 
 
 def stage(df: DataFrame, folder: str, fmt: str = "parquet") -> DataFrame:
