@@ -86,7 +86,7 @@ def test_transitions_and_hourly_counts_follow_the_verdicts(spark, data_dir, scra
 
 def test_verdicts_use_the_polls_own_day(spark, data_dir):
     root = os.path.join(data_dir, "odd")
-    v = verdicts.judge_polls(pl.distinct_polls(tables.order_polls(spark, root)),
+    v = verdicts.judge_polls_from_tables(pl.distinct_polls(tables.order_polls(spark, root)),
                              tables.market_orders(spark, root), tables.price_history(spark, root))
     assert v.filter("as_of <> to_date(polled_at)").count() == 0
     assert v.filter("status = 'GOOD' AND price > target_price").count() == 0

@@ -35,7 +35,7 @@ def test_poll_ingest_stream_equals_batch(spark, root, scratch_dir):
 
 def test_signal_stream_equals_batch_verdicts(spark, root, scratch_dir):
     got = jobs.stream_signal_job(spark, root, out=scratch_dir)
-    want = verdicts.judge_polls(pl.distinct_polls(tables.order_polls(spark, root)),
+    want = verdicts.judge_polls_from_tables(pl.distinct_polls(tables.order_polls(spark, root)),
                                 tables.market_orders(spark, root), tables.price_history(spark, root))
     assert same(got, want.select(*got.columns))
 

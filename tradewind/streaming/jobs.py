@@ -27,6 +27,7 @@ from tradewind.functions.pricing import GOOD, NO_PRICE, exact_sum, mean_from_par
 from tradewind.functions.text import alert_id
 from tradewind.operators import subscriptions as sb
 from tradewind.operators.watchlist import rank_top_n
+from tradewind.plans import market
 from tradewind.plans.sizing import join_small
 from tradewind.session import output_root, prepare
 from tradewind.sinks.writers import read_or_empty, replace_partitions, rows_in_partitions_of, stage
@@ -117,10 +118,31 @@ def stream_poll_ingest(spark: SparkSession, root: str, out: str | None = None) -
     return spark.read.parquet(orders_path).select(*pl.POLL_ORDER_COLUMNS)
 
 
-def _verdicts_of(batch: DataFrame, root: str, top_n: int, discount_percent: float) -> DataFrame:
+def publish_inputs(spark: SparkSession, root: str, top_n: int = settings.DEFAULT_TOP_N) -> tuple[str, str]:
+    """Publish the watchlist and the rolling baselines the poll streams read.
+
+    The watchlist comes from the watchlist job (written once per top_n) and
+    the baselines from the history stream, which keeps them current as
+    history lands. Returns (watchlist folder, baseline table folder).
+    """
+    base = output_root(spark, root, "published")
+    market.watchlist_job(spark, root, top_n, out=f"{base}/watchlist")
+    stream_history_baselines(spark, root, out=f"{base}/history")
+    return f"{base}/watchlist/top_n={settings.check_top_n(top_n)}", f"{base}/history/baselines"
+
+
+def _verdicts_of(batch: DataFrame, inputs: tuple[str, str], discount_percent: float) -> DataFrame:
+    """Judge one micro-batch against the watchlist and baselines as stored now.
+
+    Both are re-read for every micro-batch, so files published after the
+    stream started are used; baselines are read only for the batch's days.
+    """
     spark = batch.sparkSession
-    return vd.judge_polls(batch, tables.market_orders(spark, root), tables.price_history(spark, root),
-                          top_n, discount_percent)
+    watchlist_path, baselines_path = inputs
+    watched = spark.read.schema(WATCHLIST).json(watchlist_path)
+    days = batch.select(F.to_date("polled_at").alias("as_of"))
+    stored = read_or_empty(spark, baselines_path, BASELINES)
+    return vd.judge_polls(batch, watched, rows_in_partitions_of(stored, days, "as_of"), discount_percent)
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -136,15 +158,19 @@ HOURLY_COUNTS = _schema(("region_id", _LONG), ("window_start", _TS), ("judged",
 STREAM_ALERTS = _schema(("alert_id", _STR), ("poll_id", _LONG), ("region_id", _LONG), ("type_id", _LONG),
                         ("polled_at", _TS), ("subscriber_id", _STR), ("copy", T.IntegerType()),
                         ("email_address", _STR), ("price", _DOUBLE), ("target_price", _DOUBLE))
+WATCHLIST = _schema(("region_id", _LONG), ("type_id", _LONG), ("total_volume", _LONG), ("rank", T.IntegerType()))
+BASELINES = _schema(("region_id", _LONG), ("type_id", _LONG), ("avg_price", _DOUBLE), ("traded_volume", _LONG),
+                    ("history_rows", _LONG), ("as_of", T.DateType()))
 SUBSCRIPTION_COPIES = _schema(("region_id", _LONG), ("subscriber_id", _STR), ("copies", _LONG))
 
 
 def _verdict_table(spark: SparkSession, root: str, out: str, top_n: int, discount_percent: float) -> str:
     """Run the verdict stream into ``<out>/verdicts`` and return that path."""
     path = f"{out}/verdicts"
+    inputs = publish_inputs(spark, root, top_n)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _batch_writer(path)(_verdicts_of(batch, root, top_n, discount_percent), batch_id)
+        _batch_writer(path)(_verdicts_of(batch, inputs, discount_percent), batch_id)
 
     _run(deduped_polls(spark, root).writeStream.foreachBatch(_once(write)), f"{out}/checkpoint")
     return path
@@ -174,9 +200,10 @@ def stream_alert_counts(spark: SparkSession, root: str, top_n: int = settings.DE
     _session_for_streams(spark)
     out = out or output_root(spark, root, "stream_alert_counts")
     path = f"{out}/hourly"
+    inputs = publish_inputs(spark, root, top_n)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        v = _verdicts_of(batch, root, top_n, discount_percent)
+        v = _verdicts_of(batch, inputs, discount_percent)
         counts = (v.groupBy("region_id", F.date_trunc("hour", "polled_at").alias("window_start"))
                   .agg(F.count(F.lit(1)).alias("judged"),
                        F.count(F.when(F.col("status") == GOOD, F.lit(1))).alias("good"),
@@ -217,10 +244,11 @@ def stream_alert_job(spark: SparkSession, root: str, top_n: int = settings.DEFAU
     _session_for_streams(spark)
     out = out or output_root(spark, root, "stream_alert_job")
     path = f"{out}/outbox"
+    inputs = publish_inputs(spark, root, top_n)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        good = _verdicts_of(batch, root, top_n, discount_percent).filter(F.col("status") == GOOD)
+        good = _verdicts_of(batch, inputs, discount_percent).filter(F.col("status") == GOOD)
         pairs = sb.known_pairs(tables.subscriptions(s, root), tables.subscribers(s, root))
         hits = sb.expand_copies(join_small(pairs, good.select(
             "poll_id", "region_id", "type_id", "polled_at", "price", "target_price"), ["region_id"]))
