@@ -30,7 +30,8 @@ from tradewind.operators.watchlist import rank_top_n
 from tradewind.plans import market
 from tradewind.plans.sizing import join_small
 from tradewind.session import output_root, prepare
-from tradewind.sinks.writers import read_or_empty, replace_partitions, rows_in_partitions_of, stage
+from tradewind.sinks.writers import (path_exists, read_or_empty, replace_partitions, rows_in_partitions_of,
+                                     stage)
 from tradewind.sources import polls as pl
 from tradewind.sources import schemas, tables
 from tradewind.streaming import verdicts as vd
@@ -125,10 +126,11 @@ def publish_inputs(spark: SparkSession, root: str, top_n: int = settings.DEFAULT
     the baselines from the history stream, which keeps them current as
     history lands. Returns (watchlist folder, baseline table folder).
     """
-    base = output_root(spark, root, "published")
-    market.watchlist_job(spark, root, top_n, out=f"{base}/watchlist")
-    stream_history_baselines(spark, root, out=f"{base}/history")
-    return f"{base}/watchlist/top_n={settings.check_top_n(top_n)}", f"{base}/history/baselines"
+    watch_out = output_root(spark, root, "watchlist")
+    history_out = output_root(spark, root, "stream_history_baselines")
+    market.watchlist_job(spark, root, top_n, out=watch_out)
+    stream_history_baselines(spark, root, out=history_out)
+    return f"{watch_out}/top_n={settings.check_top_n(top_n)}", f"{history_out}/baselines"
 
 
 def _verdicts_of(batch: DataFrame, inputs: tuple[str, str], discount_percent: float) -> DataFrame:
@@ -328,7 +330,10 @@ def stream_history_baselines(spark: SparkSession, root: str, out: str | None = N
         changed = batch.select(*KEY, "as_of", mean_from_parts_3("avg_sum", "avg_n").alias("avg_price"),
                                "traded_volume", "history_rows")
         s = batch.sparkSession
-        stored = read_or_empty(s, path, changed.schema)
+        if not path_exists(s, path):
+            replace_partitions(changed.select(*cols), path, ["as_of"])
+            return
+        stored = s.read.schema(changed.schema).parquet(path)
         keep = (rows_in_partitions_of(stored, changed, "as_of")
                 .join(changed.select(*KEY, "as_of"), [*KEY, "as_of"], "left_anti"))
         merged = stage(keep.select(*cols).unionByName(changed.select(*cols)), f"{out}/_staging")
