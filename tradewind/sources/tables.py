@@ -10,9 +10,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradewind.session import prepare
-from tradewind.sources.schemas import TABLES
+from tradewind.sources.schemas import POLLED_ORDER, TABLES
 
 
 def table_path(root: str, name: str) -> str:
@@ -69,3 +71,19 @@ def subscriptions(spark: SparkSession, root: str) -> DataFrame:
 
 def subscription_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "subscription_log")
+
+
+def read_order_book_json(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read region order books landed as JSON files, one book per region folder.
+
+    The market service returns a region's book as one JSON array of orders
+    without the region id, so books are landed under ``region_id=<id>``
+    folders and the id comes from the folder name. ``multi_line`` reads
+    whole files (arrays, pretty-printed or not); set it to False for JSON
+    lines. Rows that do not parse become NULL in every field and are dropped
+    by the caller's checks (see :func:`tradewind.operators.orders.validate_orders`).
+    """
+    prepare(spark)
+    schema = T.StructType(list(POLLED_ORDER.fields) + [T.StructField("region_id", T.LongType())])
+    raw = spark.read.schema(schema).option("multiLine", multi_line).json(path)
+    return raw.select(*[F.col(c) for c in TABLES["market_orders"].fieldNames()])
