@@ -94,3 +94,31 @@ def daily_quotes(orders: DataFrame, first_day: dt.date, last_day: dt.date) -> Da
               .filter(F.col("as_of").between(F.lit(first_day), F.lit(last_day))))
     q = newest_per_group(spread, KEY + ["as_of"])
     return q.withColumn("from_today", F.col("issued_day") == F.col("as_of"))
+
+
+def book_summary(orders: DataFrame, as_of: dt.date) -> DataFrame:
+    """Listed sell volume and the current quote of every key, from one scan.
+
+    The watchlist ranks all sell rows and the quote picks among a subset of
+    them, so both are computed by one aggregation over the sell orders: the
+    volume sum and a minimum over a struct that is NULL for ineligible rows.
+    The order book is read and shuffled once instead of twice. Output: key,
+    ``total_volume`` and ``quote`` (a struct, NULL when the key has none).
+    """
+    first = as_of - dt.timedelta(days=FALLBACK_DAYS)
+    at = issued_instant("issued")
+    eligible = ((F.col("volume_remain") > 0) & F.col("price").isNotNull()
+                & issued_day_range(first, as_of) & at.isNotNull())
+    candidate = F.when(eligible, F.struct(
+        (-F.unix_micros(at)).alias("_newest"), F.col("price").alias("price"),
+        F.col("order_id").alias("order_id"), F.col("volume_remain").alias("volume_remain"),
+        at.alias("issued"), F.to_date(at).alias("issued_day")))
+    return (sell_orders(orders).groupBy(*KEY)
+            .agg(F.sum("volume_total").alias("total_volume"), F.min(candidate).alias("quote")))
+
+
+def quotes_from_summary(summary: DataFrame, as_of: dt.date) -> DataFrame:
+    """The current_quote rows held in a :func:`book_summary`."""
+    return (summary.filter(F.col("quote").isNotNull())
+            .select(*KEY, F.lit(as_of).alias("as_of"), "quote.order_id", "quote.issued", "quote.price",
+                    "quote.volume_remain", (F.col("quote.issued_day") == F.lit(as_of)).alias("from_today")))

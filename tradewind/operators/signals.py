@@ -24,8 +24,13 @@ def judge(watched: DataFrame, quotes: DataFrame, baselines: DataFrame, as_of: dt
     joins move only per-key rows, never raw orders or history.
     """
     q = quotes.select(*KEY, "price", "issued")
+    return judge_quoted(watched.select(*KEY, "rank").join(q, KEY, "left"), baselines, as_of, discount_percent)
+
+
+def judge_quoted(watched: DataFrame, baselines: DataFrame, as_of: dt.date, discount_percent: float) -> DataFrame:
+    """Verdicts of watched keys that already carry ``price`` and ``issued`` (NULL when unquoted)."""
     b = baselines.select(*KEY, "avg_price", "traded_volume")
-    joined = watched.select(*KEY, "rank").join(q, KEY, "left").join(b, KEY, "left")
+    joined = watched.select(*KEY, "rank", "price", "issued").join(b, KEY, "left")
     target = target_price("avg_price", discount_percent)
     status = verdict("price", "avg_price", target)
     return joined.select(*KEY, F.lit(as_of).alias("as_of"), "rank", "price", "issued", "avg_price",

@@ -9,13 +9,11 @@ from tradewind import settings
 from tradewind.functions.pricing import GOOD
 from tradewind.operators import alerts as al
 from tradewind.operators import baselines as bl
-from tradewind.operators import quotes as qt
 from tradewind.operators import signals as sg
 from tradewind.operators import subscriptions as sb
-from tradewind.operators import watchlist as wl
 from tradewind.plans import audience, market, pricing
 from tradewind.plans import history as hist
-from tradewind.plans.sizing import join_small, materialize
+from tradewind.plans.sizing import join_small
 from tradewind.session import output_root, prepare
 from tradewind.sinks.writers import replace_partitions
 from tradewind.sources import tables
@@ -147,9 +145,9 @@ def daily_alert_run(spark: SparkSession, root: str, as_of=None, top_n: int = set
     a run stopped anywhere and started again ends with the same outputs and
     the outbox never holds an alert twice. Returns the day's stored alerts.
 
-    The order book, the largest input, is aggregated twice (listed volume and
-    quotes, both to one row per key and checkpointed) and filtered once more
-    for the quarantine; every later step reuses the per-key results.
+    The order book, the largest input, is aggregated once (listed volume and
+    quote per key together, ranked and checkpointed) and filtered once more
+    for the quarantine; every later step reuses the watched rows.
     """
     prepare(spark)
     as_of = settings.as_date(as_of)
@@ -158,19 +156,19 @@ def daily_alert_run(spark: SparkSession, root: str, as_of=None, top_n: int = set
     orders = tables.market_orders(spark, root)
     history_rows = tables.price_history(spark, root)
 
-    watched = materialize(wl.watchlist(orders, top_n))
+    watched = pricing.watched_with_quotes(orders, as_of, top_n)
     market.write_watchlist(watched, f"{out}/watchlist", top_n)
 
     hist.merge_into_archive(history_rows, f"{out}/history/archive", f"{out}/history/_staging")
 
-    quotes = materialize(qt.current_quote(orders, as_of))
-    _, unpriced = pricing.split_watched(watched, quotes)
+    _, unpriced = pricing.split_watched(watched, as_of)
     pricing.write_quarantine(orders, unpriced, as_of, f"{out}/quotes")
 
     audience.subscription_merge_job(spark, root, as_of, out=f"{out}/subscriptions")
     merged = audience.read_subscriptions(spark, f"{out}/subscriptions", as_of)
 
-    sig = sg.judge(watched, quotes, bl.trailing_baseline(history_rows, as_of), as_of, discount_percent)
+    quoted = watched.select("region_id", "type_id", "rank", "quote.price", "quote.issued")
+    sig = sg.judge_quoted(quoted, bl.trailing_baseline(history_rows, as_of), as_of, discount_percent)
     pairs = audience_of(merged, tables.subscribers(spark, root))
     alerts = alerts_for(sig, pairs, tables.item_types(spark, root), discount_percent)
     write_outbox(alerts, f"{out}/outbox")

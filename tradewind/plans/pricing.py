@@ -214,10 +214,14 @@ def baseline_trend(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def signals(orders: DataFrame, history: DataFrame, as_of: dt.date, top_n: int,
             discount_percent: float) -> DataFrame:
-    """Signal rows of every watched key from orders and history frames."""
-    watched = wl.watchlist(orders, top_n)
-    return sg.judge(watched, qt.current_quote(orders, as_of), bl.trailing_baseline(history, as_of),
-                    as_of, discount_percent)
+    """Signal rows of every watched key from orders and history frames.
+
+    Watchlist and quotes come from one aggregation over the order book
+    (:func:`tradewind.operators.quotes.book_summary`).
+    """
+    watched = wl.rank_top_n(qt.book_summary(orders, as_of), "total_volume", top_n)
+    quoted = watched.select(*KEY, "rank", "quote.price", "quote.issued")
+    return sg.judge_quoted(quoted, bl.trailing_baseline(history, as_of), as_of, discount_percent)
 
 
 def signal_job(spark: SparkSession, root: str, as_of=None, top_n: int = settings.DEFAULT_TOP_N,
@@ -255,21 +259,20 @@ def quote_or_infinity(spark: SparkSession, root: str, as_of=None,
                     F.col("price").isNotNull().alias("has_quote")))
 
 
-def _watched_quotes(orders: DataFrame, as_of: dt.date, top_n: int):
-    """(quotes of watched keys, watched keys without a quote).
+def watched_with_quotes(orders: DataFrame, as_of: dt.date, top_n: int) -> DataFrame:
+    """Watchlist rows carrying their quote struct (NULL when unquoted), from one scan.
 
-    Quotes are checkpointed (one row per key), so the quarantine write and
-    the returned quotes do not scan the order book again.
+    Checkpointed: a few rows per region, reused by every later step.
     """
-    watched = wl.watchlist(orders, top_n)
-    return split_watched(watched, materialize(qt.current_quote(orders, as_of)))
+    return materialize(wl.rank_top_n(qt.book_summary(orders, as_of), "total_volume", top_n))
 
 
-def split_watched(watched: DataFrame, quotes: DataFrame):
-    """(quotes of watched keys, watched keys without a quote) from computed frames."""
-    keys = watched.select(*KEY)
-    priced = quotes.join(keys, KEY, "left_semi")
-    unpriced_keys = keys.join(quotes.select(*KEY), KEY, "left_anti")
+def split_watched(watched: DataFrame, as_of: dt.date):
+    """(quotes of watched keys, watched keys without a quote) from :func:`watched_with_quotes`."""
+    priced = (watched.filter(F.col("quote").isNotNull())
+              .select(*KEY, F.lit(as_of).alias("as_of"), "quote.order_id", "quote.issued", "quote.price",
+                      "quote.volume_remain"))
+    unpriced_keys = watched.filter(F.col("quote").isNull()).select(*KEY)
     return priced, unpriced_keys
 
 
@@ -294,7 +297,7 @@ def unpriced_watched_orders(spark: SparkSession, root: str, as_of=None,
     prepare(spark)
     as_of = settings.as_date(as_of)
     orders = tables.market_orders(spark, root)
-    _, unpriced = _watched_quotes(orders, as_of, top_n)
+    _, unpriced = split_watched(watched_with_quotes(orders, as_of, top_n), as_of)
     return unpriced_orders(orders, unpriced, as_of).select(
         "order_id", "region_id", "type_id", "is_buy_order", "issued", "price", "volume_remain",
         "volume_total", "reason", "as_of")
@@ -311,7 +314,7 @@ def quote_quarantine_job(spark: SparkSession, root: str, as_of=None, top_n: int
     prepare(spark)
     as_of = settings.as_date(as_of)
     orders = tables.market_orders(spark, root)
-    priced, unpriced = _watched_quotes(orders, as_of, top_n)
+    priced, unpriced = split_watched(watched_with_quotes(orders, as_of, top_n), as_of)
     write_quarantine(orders, unpriced, as_of, out or output_root(spark, root, "quote_quarantine"))
     return priced.select(*KEY, "as_of", "order_id", "issued", "price", "volume_remain")
 
