@@ -69,7 +69,7 @@ def write_outbox(alerts: DataFrame, path: str) -> None:
 
 
 def read_outbox(spark: SparkSession, path: str, as_of) -> DataFrame:
-    stored = spark.read.parquet(path).filter(F.col("as_of") == F.lit(as_of))
+    stored = spark.read.schema(al.ALERTS).parquet(path).filter(F.col("as_of") == F.lit(as_of))
     return stored.select(*al.ALERT_COLUMNS)
 
 

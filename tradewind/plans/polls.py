@@ -49,7 +49,7 @@ def poll_ingest_job(spark: SparkSession, root: str, out: str | None = None) -> D
     orders, rejected = accepted_orders_and_rejects(tables.order_polls(spark, root))
     replace_partitions(orders.select(*pl.POLL_ORDER_COLUMNS), f"{out}/orders", ["region_id"])
     replace_partitions(rejected, f"{out}/quarantine", ["region_id"])
-    return spark.read.parquet(f"{out}/orders").select(*pl.POLL_ORDER_COLUMNS)
+    return spark.read.schema(pl.POLL_ORDERS).parquet(f"{out}/orders").select(*pl.POLL_ORDER_COLUMNS)
 
 
 def poll_health_report(spark: SparkSession, root: str) -> DataFrame:

@@ -101,7 +101,7 @@ def stream_dedup_polls(spark: SparkSession, root: str, out: str | None = None) -
     writer = (deduped_polls(spark, root).writeStream.format("parquet")
               .option("path", f"{out}/landing").partitionBy("region_id").outputMode("append"))
     _run(writer, f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/landing").select(*schemas.ORDER_POLLS.fieldNames())
+    return spark.read.schema(schemas.ORDER_POLLS).parquet(f"{out}/landing").select(*schemas.ORDER_POLLS.fieldNames())
 
 
 def stream_poll_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -116,7 +116,7 @@ def stream_poll_ingest(spark: SparkSession, root: str, out: str | None = None) -
         _batch_writer(rejects_path)(rejected, batch_id)
 
     _run(deduped_polls(spark, root).writeStream.foreachBatch(_once(write)), f"{out}/checkpoint")
-    return spark.read.parquet(orders_path).select(*pl.POLL_ORDER_COLUMNS)
+    return _read_batches(spark, orders_path, pl.POLL_ORDERS).select(*pl.POLL_ORDER_COLUMNS)
 
 
 def publish_inputs(spark: SparkSession, root: str, top_n: int = settings.DEFAULT_TOP_N) -> tuple[str, str]:
@@ -340,7 +340,7 @@ def stream_history_baselines(spark: SparkSession, root: str, out: str | None = N
         replace_partitions(merged, path, ["as_of"])
 
     _run(agg.writeStream.outputMode("update").foreachBatch(_once(write)), f"{out}/checkpoint")
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.schema(BASELINES).parquet(path).select(*cols)
 
 
 def stream_subscription_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
