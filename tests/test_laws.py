@@ -135,3 +135,36 @@ def test_request_walk_matches_a_sequential_simulation_across_chunks(spark, monke
     for p in base:
         counts[p] = counts.get(p, 0) + 1
     assert got == _simulate(counts, log)
+
+
+def test_merge_depends_only_on_seq_order(spark, root):
+    subs = tables.subscriptions(spark, root)
+    log = tables.subscription_log(spark, root)
+    shuffled = log.orderBy(F.rand(11)).repartition(7)
+    a = sb.merged_subscriptions(subs, log)
+    b = sb.merged_subscriptions(subs.repartition(3), shuffled)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.select(*a.columns).collect()))
+
+
+def test_poll_health_outcomes_add_up(spark, root):
+    from tradewind.plans import polls
+    for r in polls.poll_health_report(spark, root).collect():
+        assert r.ok + r.empty + r.bad_json + r.wrong_shape + r.no_body + r.http_error == r.polls
+        assert r.rows >= r.polls
+
+
+def test_signal_summary_adds_up(spark, root):
+    for r in pricing.signal_summary(spark, root).collect():
+        assert r.priced_today + r.priced_yesterday + r.no_price == r.watched
+        assert r.good + r.not_good + r.no_baseline + r.no_price == r.watched
+
+
+def test_quote_quarantine_holds_every_row_of_unpriced_keys(spark, root, scratch_dir):
+    priced = pricing.quote_quarantine_job(spark, root, out=scratch_dir)
+    quarantined = spark.read.parquet(f"{scratch_dir}/quarantine")
+    watched = market.watchlist(spark, root).select("region_id", "type_id")
+    unpriced = watched.join(priced.select("region_id", "type_id"), ["region_id", "type_id"], "left_anti")
+    expected = tables.market_orders(spark, root).join(unpriced, ["region_id", "type_id"], "left_semi")
+    assert quarantined.count() == expected.count()
+    assert quarantined.join(priced.select("region_id", "type_id"), ["region_id", "type_id"], "left_semi").count() == 0
+    assert {r.reason for r in quarantined.select("reason").distinct().collect()} == {"no_quote"}
