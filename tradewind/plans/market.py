@@ -119,16 +119,19 @@ def validate_orders(spark: SparkSession, root: str, out: str | None = None) -> D
     returned.
     """
     prepare(spark)
-    checked = ops.validate_orders(tables.market_orders(spark, root)).persist()
     out = out or output_root(spark, root, "validated_orders")
+    checked = ops.validate_orders(tables.market_orders(spark, root))
     clean = (checked.filter(F.col("reason").isNull())
              .withColumn("issued", F.col("issued_at")).drop("issued_at", "reason"))
     bad = checked.filter(F.col("reason").isNotNull()).select(
         "order_id", "region_id", "type_id", "issued", "reason")
+    # Two passes rather than caching the book: the quarantine pass reads only
+    # the six columns its test and output need.
     replace_partitions(clean, f"{out}/clean", ["region_id"])
     replace_partitions(bad, f"{out}/quarantine", ["region_id"])
-    checked.unpersist()
-    return bad
+    schema = "order_id long, type_id long, issued string, reason string, region_id long"
+    return (spark.read.schema(schema).parquet(f"{out}/quarantine")
+            .select("order_id", "region_id", "type_id", "issued", "reason"))
 
 
 def order_book_dedup(spark: SparkSession, root: str) -> DataFrame:

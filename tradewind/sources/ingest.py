@@ -19,14 +19,15 @@ def ingest_new_regions(incoming: DataFrame, table_path: str) -> DataFrame:
     """Append the books of regions the table does not hold yet.
 
     Rows of stored regions are neither appended nor replaced, so a second
-    run with the same landing appends nothing. The rows to append are
-    decided against the stored regions once, before writing, and returned.
+    run with the same landing appends nothing. The new regions are decided
+    once, before writing, as a list of ids (regions are a fixed, small set),
+    so the returned rows are the same after the append as before it.
     """
     spark = incoming.sparkSession
-    known = stored_regions(spark, table_path).withColumn("_stored", F.lit(True))
-    new_rows = (incoming.select(*ORDER_COLUMNS)
-                .join(F.broadcast(known), "region_id", "left_anti")
-                .select(*ORDER_COLUMNS))
-    staged = new_rows.checkpoint(eager=True)
-    append_partitioned(staged, table_path, ["region_id"])
-    return staged
+    known = stored_regions(spark, table_path)
+    landed = incoming.select("region_id").distinct()
+    new_ids = [r.region_id for r in landed.join(F.broadcast(known), "region_id", "left_anti").collect()]
+    new_rows = incoming.filter(F.col("region_id").isin(new_ids)).select(*ORDER_COLUMNS)
+    if new_ids:
+        append_partitioned(new_rows, table_path, ["region_id"])
+    return new_rows
