@@ -1,8 +1,11 @@
 """Streaming jobs end where the batch jobs do, also across restarts and late files."""
 
+import datetime as dt
 import os
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -80,7 +83,6 @@ def test_restart_with_late_and_repeated_polls(spark, root, scratch_dir):
     table, half = _split_landing(root, landing, "order_polls", [("landed_at", "descending")])
     out = f"{scratch_dir}/out"
     first = jobs.stream_alert_job(spark, landing, out=out).count()
-    import pyarrow as pa
     rest = pa.concat_tables([table.slice(half), table.slice(0, half)])
     pq.write_table(rest, os.path.join(landing, "order_polls.parquet", "part-1.parquet"))
     after = jobs.stream_alert_job(spark, landing, out=out)
@@ -88,3 +90,37 @@ def test_restart_with_late_and_repeated_polls(spark, root, scratch_dir):
     assert after.count() >= first
     assert same(after, whole)
     assert after.select("alert_id").distinct().count() == after.count()
+
+
+def test_poll_stream_sees_history_landed_after_it_started(spark, root, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    for name in ("market_orders", "subscriptions", "subscribers"):
+        pq.write_table(pq.read_table(os.path.join(root, f"{name}.parquet")), os.path.join(landing, f"{name}.parquet"))
+    hist = pq.read_table(os.path.join(root, "price_history.parquet"))
+    early = hist.filter(pq_less(hist, "date", "2025-01-20"))
+    os.makedirs(os.path.join(landing, "price_history.parquet"))
+    pq.write_table(early, os.path.join(landing, "price_history.parquet", "part-0.parquet"))
+    table, half = _split_landing(root, landing, "order_polls", [("polled_at", "ascending")])
+    out = f"{scratch_dir}/out"
+    jobs.stream_signal_job(spark, landing, out=out)
+    # The rest of the history lands, then the rest of the polls.
+    pq.write_table(hist.filter(pq_less(hist, "date", "2025-01-20", negate=True)),
+                   os.path.join(landing, "price_history.parquet", "part-1.parquet"))
+    pq.write_table(table.slice(half), os.path.join(landing, "order_polls.parquet", "part-1.parquet"))
+    got = jobs.stream_signal_job(spark, landing, out=out)
+    late = got.filter(got.as_of >= "2025-01-22")
+    want = verdicts.judge_polls_from_tables(pl.distinct_polls(tables.order_polls(spark, root)),
+                                            tables.market_orders(spark, root), tables.price_history(spark, root))
+    second = {r.poll_id for r in spark.createDataFrame(table.slice(half).select(["poll_id"]).to_pylist(),
+                                                          "poll_id long").collect()}
+    want_second = want.filter(want.poll_id.isin(list(second)))
+    got_second = got.filter(got.poll_id.isin(list(second)))
+    assert late.count() > 0
+    assert same(got_second, want_second.select(*got.columns))
+
+
+def pq_less(table, column, value, negate=False):
+    """Arrow mask of rows whose date column is before ``value`` (or not, with ``negate``)."""
+    mask = pc.less(table[column], pa.scalar(dt.date.fromisoformat(value), type=pa.date32()))
+    return pc.invert(mask) if negate else mask
