@@ -124,3 +124,21 @@ def pq_less(table, column, value, negate=False):
     """Arrow mask of rows whose date column is before ``value`` (or not, with ``negate``)."""
     mask = pc.less(table[column], pa.scalar(dt.date.fromisoformat(value), type=pa.date32()))
     return pc.invert(mask) if negate else mask
+
+
+def test_subscription_stream_places_late_requests_by_seq(spark, root, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    pq.write_table(pq.read_table(os.path.join(root, "subscriptions.parquet")),
+                   os.path.join(landing, "subscriptions.parquet"))
+    # Requests land in two files; the second holds the odd seq numbers, most of them older.
+    log = pq.read_table(os.path.join(root, "subscription_log.parquet"))
+    odd = pc.equal(pc.bit_wise_and(log["seq"], pa.scalar(1, pa.int64())), pa.scalar(1, pa.int64()))
+    os.makedirs(os.path.join(landing, "subscription_log.parquet"))
+    pq.write_table(log.filter(pc.invert(odd)), os.path.join(landing, "subscription_log.parquet", "part-0.parquet"))
+    out = f"{scratch_dir}/out"
+    jobs.stream_subscription_state(spark, landing, out=out)
+    pq.write_table(log.filter(odd), os.path.join(landing, "subscription_log.parquet", "part-1.parquet"))
+    got = jobs.stream_subscription_state(spark, landing, out=out)
+    want = sb.merged_subscriptions(tables.subscriptions(spark, root), tables.subscription_log(spark, root))
+    assert same(got, want.select(*got.columns))

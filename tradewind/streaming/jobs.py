@@ -343,34 +343,53 @@ def stream_history_baselines(spark: SparkSession, root: str, out: str | None = N
     return spark.read.schema(BASELINES).parquet(path).select(*cols)
 
 
+# Subscription pairs are spread over this many hash buckets, so a micro-batch
+# reads and replaces only the buckets of the pairs it touches.
+PAIR_BUCKETS = 256
+
+
+def _pair_bucket():
+    return F.pmod(F.xxhash64("region_id", "subscriber_id"), F.lit(PAIR_BUCKETS)).cast("int")
+
+
 def stream_subscription_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply subscribe and unsubscribe requests as they land, in ``seq`` order.
 
-    Landed requests are kept in a request log (one partition per
-    micro-batch). The pairs a batch touches are recomputed from the starting
-    subscriptions and all their logged requests, so a late request with a
-    smaller ``seq`` takes its place before later ones; those pairs are then
-    replaced in the published subscription table.
+    Landed requests are kept in a request log partitioned by micro-batch and
+    by a hash bucket of the (region, subscriber) pair. The pairs a batch
+    touches are recomputed from the starting subscriptions and all their
+    logged requests, so a late request with a smaller ``seq`` takes its
+    place before later ones. Only the touched buckets of the log are read
+    and only the touched buckets of the published table are replaced; pairs
+    that drop to zero copies stay in the table as zero rows, so a bucket
+    whose pairs all ended is still rewritten.
     """
     _session_for_streams(spark)
     out = out or output_root(spark, root, "stream_subscription_state")
     log_path, pub_path = f"{out}/requests", f"{out}/current"
+    log_schema = T.StructType(list(schemas.SUBSCRIPTION_LOG.fields) + [T.StructField("bucket", T.IntegerType())])
+    pub_schema = T.StructType(list(SUBSCRIPTION_COPIES.fields) + [T.StructField("bucket", T.IntegerType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        _batch_writer(log_path)(batch, batch_id)
+        requests = batch.withColumn("bucket", _pair_bucket())
+        _batch_writer(log_path, ("bucket",))(requests, batch_id)
         base = tables.subscriptions(s, root)
-        published = read_or_empty(s, pub_path, SUBSCRIPTION_COPIES)
-        if batch_id == 0 or not published.take(1):
-            published = sb.copy_counts(base)
-        log = _read_batches(s, log_path, schemas.SUBSCRIPTION_LOG)
-        touched = batch.select(*sb.PAIR).distinct()
+        if batch_id == 0 or not path_exists(s, pub_path):
+            start = sb.copy_counts(base).withColumn("bucket", _pair_bucket())
+            replace_partitions(start, pub_path, ["bucket"])
+        touched = requests.select(*sb.PAIR, "bucket").distinct()
+        log = rows_in_partitions_of(_read_batches(s, log_path, log_schema), touched, "bucket")
         redone = sb.merged_subscriptions(base.join(touched, sb.PAIR, "left_semi"),
-                                         log.join(touched, sb.PAIR, "left_semi"))
-        keep = published.join(touched, sb.PAIR, "left_anti")
-        result = stage(keep.unionByName(redone.select(*sb.PAIR, "copies")), f"{out}/_staging")
-        result.write.mode("overwrite").parquet(pub_path)
+                                         log.join(touched, sb.PAIR, "left_semi").drop("bucket"),
+                                         keep_empty=True).withColumn("bucket", _pair_bucket())
+        published = s.read.schema(pub_schema).parquet(pub_path)
+        keep = rows_in_partitions_of(published, touched, "bucket").join(touched, sb.PAIR, "left_anti")
+        merged = stage(keep.select(*pub_schema.fieldNames()).unionByName(redone.select(*pub_schema.fieldNames())),
+                       f"{out}/_staging")
+        replace_partitions(merged, pub_path, ["bucket"])
 
     logs = tables.read_table_stream(spark, root, "subscription_log")
     _run(logs.writeStream.foreachBatch(_once(write)), f"{out}/checkpoint")
-    return spark.read.parquet(pub_path).select(*sb.PAIR, "copies")
+    return (spark.read.schema(pub_schema).parquet(pub_path)
+            .filter(F.col("copies") >= 1).select(*sb.PAIR, "copies"))
