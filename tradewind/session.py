@@ -10,6 +10,11 @@ from pyspark.sql import SparkSession
 
 _LOCAL_WORK_DIRS: dict[int, str] = {}
 
+# Version of the stored output layout. Default job outputs and stream
+# checkpoints live under it, so a release that changes what a job stores
+# starts fresh instead of resuming from another layout's checkpoints.
+OUTPUT_LAYOUT = "v2"
+
 
 def build_session(master: str | None = None, app_name: str = "tradewind",
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -51,17 +56,26 @@ def work_dir(spark: SparkSession) -> str:
     a fresh private folder, which is also registered as its checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:  # a remote session has no local context
+        context = None
+    if not configured and context is not None:
+        configured = context.getCheckpointDir()
     if configured:
+        if context is not None and not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = spark.conf.get("spark.master", "") or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    key = id(spark.sparkContext)
+    key = id(context) if context is not None else id(spark)
     if key not in _LOCAL_WORK_DIRS:
         path = tempfile.mkdtemp(prefix="tradewind-work-")
-        spark.sparkContext.setCheckpointDir(path)
+        if context is not None:
+            context.setCheckpointDir(path)
+        else:
+            spark.conf.set("spark.checkpoint.dir", path)
         _LOCAL_WORK_DIRS[key] = path
     return _LOCAL_WORK_DIRS[key]
 
@@ -70,7 +84,7 @@ def output_root(spark: SparkSession, source_root: str, job: str) -> str:
     """Folder for one job's outputs over one source folder.
 
     Outputs are keyed by the source so that runs over different inputs never
-    read each other's stored tables.
+    read each other's stored tables, and by the output layout version.
     """
     tag = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/tradewind/{tag}/{job}"
+    return f"{work_dir(spark)}/tradewind/{OUTPUT_LAYOUT}/{tag}/{job}"
