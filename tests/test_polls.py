@@ -91,3 +91,23 @@ def test_book_changes_match_a_brute_force_walk(spark):
                                     order_rows).collect()}
     want = _brute_changes([(pid, minute, book) for pid, minute, book in books])
     assert got == want
+
+
+def test_emptied_book_gives_no_price(spark):
+    from tradewind.streaming import verdicts
+    day = dt.date(2025, 1, 31)
+    polls = _polls(spark, [_poll(20, 0, "[]"), _poll(21, 1, json.dumps([_order(5, 90.0, 2)]))])
+    watched = spark.createDataFrame([(1, 9)], "region_id long, type_id long")
+    baselines = spark.createDataFrame([(1, 9, day, 100.0)], "region_id long, type_id long, as_of date, avg_price double")
+    got = {r.poll_id: (r.status, r.price) for r in verdicts.judge_polls(polls, watched, baselines, 3.0).collect()}
+    assert got == {20: ("NO_PRICE", None), 21: ("GOOD", 90.0)}
+
+
+def test_replayed_micro_batch_replaces_its_own_output(spark, scratch_dir):
+    from tradewind.streaming import jobs
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    write = jobs._batch_writer(f"{scratch_dir}/out")
+    write(rows, 3)
+    write(rows, 3)
+    write(rows.limit(1), 4)
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 3
