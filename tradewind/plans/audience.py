@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradewind import settings
-from tradewind.functions.text import email_well_formed, normalized_email
+from tradewind.functions.text import email_well_formed, normalized_email, strip_space
 from tradewind.operators import subscriptions as sb
 from tradewind.plans.sizing import materialize
 from tradewind.session import output_root, prepare
@@ -178,7 +178,7 @@ def assign_subscriber_ids(spark: SparkSession, root: str, out: str | None = None
     prepare(spark)
     out = out or output_root(spark, root, "subscriber_ids")
     people = tables.subscribers(spark, root)
-    has_id = F.col("subscriber_id").isNotNull() & (F.trim("subscriber_id") != "")
+    has_id = F.col("subscriber_id").isNotNull() & (strip_space("subscriber_id") != "")
     keep = people.filter(has_id)
     missing = people.filter(~has_id)
     fields = F.concat_ws("\u0001", F.coalesce("name", F.lit("\u0000")),
