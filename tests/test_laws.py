@@ -161,7 +161,7 @@ def test_signal_summary_adds_up(spark, root):
 
 def test_quote_quarantine_holds_every_row_of_unpriced_keys(spark, root, scratch_dir):
     priced = pricing.quote_quarantine_job(spark, root, out=scratch_dir)
-    quarantined = spark.read.parquet(f"{scratch_dir}/quarantine")
+    quarantined = spark.read.parquet(f"{scratch_dir}/quarantine").drop("version")
     watched = market.watchlist(spark, root).select("region_id", "type_id")
     unpriced = watched.join(priced.select("region_id", "type_id"), ["region_id", "type_id"], "left_anti")
     expected = tables.market_orders(spark, root).join(unpriced, ["region_id", "type_id"], "left_semi")

@@ -110,4 +110,5 @@ def test_replayed_micro_batch_replaces_its_own_output(spark, scratch_dir):
     write(rows, 3)
     write(rows, 3)
     write(rows.limit(1), 4)
-    assert spark.read.parquet(f"{scratch_dir}/out").count() == 3
+    assert jobs._read_batches(spark, f"{scratch_dir}/out", rows.schema).count() == 3
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 5

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tests.frames import history_frame
 from tradewind.plans import alerting, audience, history, market
 from tradewind.sources import schemas
+from tradewind.operators.alerts import ALERTS
+from tradewind.sinks.writers import read_current
 from tradewind.sources.ingest import ingest_new_regions
 
 
@@ -28,7 +30,7 @@ def test_alert_outbox_rerun_adds_nothing(spark, data_dir, scratch_dir):
     again = alerting.alert_job(spark, root, out=scratch_dir)
     assert again.count() == len(first)
     assert {r.alert_id for r in again.collect()} == first
-    assert spark.read.parquet(f"{scratch_dir}/outbox").count() == len(first)
+    assert read_current(spark, f"{scratch_dir}/outbox", ALERTS, ["as_of"]).count() == len(first)
 
 
 def test_stricter_discount_never_adds_alerts(spark, data_dir, scratch_dir):
@@ -45,11 +47,11 @@ def test_archive_merge_is_idempotent_and_order_free(spark, scratch_dir):
     b = history_frame(spark, [(1, 1, "2025-01-01", 11.0, 6, t1), (1, 1, "2025-01-02", None, 1, t1)])
     one, two = f"{scratch_dir}/one", f"{scratch_dir}/two"
     for batch in (a, b, b):
-        history.merge_into_archive(batch, f"{one}/archive", f"{one}/staging")
+        history.merge_into_archive(batch, f"{one}/archive")
     for batch in (b, a):
-        history.merge_into_archive(batch, f"{two}/archive", f"{two}/staging")
-    x = spark.read.parquet(f"{one}/archive").select(*schemas.PRICE_HISTORY.fieldNames())
-    y = spark.read.parquet(f"{two}/archive").select(*schemas.PRICE_HISTORY.fieldNames())
+        history.merge_into_archive(batch, f"{two}/archive")
+    x = history.read_archive(spark, f"{one}/archive")
+    y = history.read_archive(spark, f"{two}/archive")
     assert x.count() == 4
     assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
     assert x.filter("region_id = 1 AND type_id = 1 AND date = '2025-01-01'").first().average == 11.0
@@ -62,7 +64,7 @@ def test_daily_run_restart_keeps_one_copy_of_each_alert(spark, data_dir, scratch
     again = alerting.daily_alert_run(spark, root, out=scratch_dir)
     assert sorted(r.alert_id for r in again.collect()) == sorted(ids)
     assert len(set(ids)) == len(ids)
-    stored = spark.read.parquet(f"{scratch_dir}/outbox")
+    stored = read_current(spark, f"{scratch_dir}/outbox", ALERTS, ["as_of"])
     assert stored.count() == len(ids)
 
 

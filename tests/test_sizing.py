@@ -24,6 +24,6 @@ def test_archive_merge_without_literal_pruning(spark, scratch_dir, monkeypatch):
     a = history_frame(spark, [(1, 1, "2025-01-01", 10.0, 5, t0), (2, 1, "2025-01-01", 30.0, 5, t0)])
     b = history_frame(spark, [(1, 1, "2025-01-01", 11.0, 6, t1)])
     for batch in (a, b):
-        history.merge_into_archive(batch, f"{scratch_dir}/archive", f"{scratch_dir}/staging")
-    rows = {(r.region_id, r.average) for r in spark.read.parquet(f"{scratch_dir}/archive").collect()}
+        history.merge_into_archive(batch, f"{scratch_dir}/archive")
+    rows = {(r.region_id, r.average) for r in history.read_archive(spark, f"{scratch_dir}/archive").collect()}
     assert rows == {(1, 11.0), (2, 30.0)}

@@ -15,7 +15,7 @@ from tradewind.plans import audience, market, pricing
 from tradewind.plans import history as hist
 from tradewind.plans.sizing import join_small
 from tradewind.session import output_root, prepare
-from tradewind.sinks.writers import replace_partitions
+from tradewind.sinks.writers import read_current, write_version
 from tradewind.sources import tables
 
 ALERT_VOLUME_REPORT_SQL = f"""
@@ -65,11 +65,11 @@ def alerts_for(signals: DataFrame, audience_pairs: DataFrame, items: DataFrame,
 
 def write_outbox(alerts: DataFrame, path: str) -> None:
     """Replace the outbox partition of each evaluation day in ``alerts``."""
-    replace_partitions(alerts, path, ["as_of"])
+    write_version(alerts, path, ["as_of"])
 
 
 def read_outbox(spark: SparkSession, path: str, as_of) -> DataFrame:
-    stored = spark.read.schema(al.ALERTS).parquet(path).filter(F.col("as_of") == F.lit(as_of))
+    stored = read_current(spark, path, al.ALERTS, ["as_of"]).filter(F.col("as_of") == F.lit(as_of))
     return stored.select(*al.ALERT_COLUMNS)
 
 
@@ -159,7 +159,7 @@ def daily_alert_run(spark: SparkSession, root: str, as_of=None, top_n: int = set
     watched = pricing.watched_with_quotes(orders, as_of, top_n)
     market.write_watchlist(watched, f"{out}/watchlist", top_n)
 
-    hist.merge_into_archive(history_rows, f"{out}/history/archive", f"{out}/history/_staging")
+    hist.merge_into_archive(history_rows, f"{out}/history/archive")
 
     _, unpriced = pricing.split_watched(watched, as_of)
     pricing.write_quarantine(orders, unpriced, as_of, f"{out}/quotes")

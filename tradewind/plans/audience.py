@@ -11,7 +11,7 @@ from tradewind.functions.text import email_well_formed, normalized_email, strip_
 from tradewind.operators import subscriptions as sb
 from tradewind.plans.sizing import materialize
 from tradewind.session import output_root, prepare
-from tradewind.sinks.writers import read_or_empty, replace_partitions
+from tradewind.sinks.writers import read_current, read_or_empty, write_version
 from tradewind.sources import tables
 
 _ACTION = "lower(trim(action))"
@@ -127,13 +127,14 @@ def subscription_merge_job(spark: SparkSession, root: str, as_of=None, out: str
 
 
 def write_subscriptions(copies: DataFrame, path: str) -> None:
-    replace_partitions(copies.select("region_id", "subscriber_id", "copy", "as_of"), path, ["as_of"])
+    write_version(copies.select("region_id", "subscriber_id", "copy", "as_of"), path, ["as_of"])
 
 
 def read_subscriptions(spark: SparkSession, path: str, as_of) -> DataFrame:
     """Stored subscription copies of one evaluation day, one row per copy."""
     schema = MERGED_SUBSCRIPTIONS.add("as_of", T.DateType())
-    return read_or_empty(spark, path, schema).filter(F.col("as_of") == F.lit(as_of)).drop("as_of", "copy")
+    return (read_current(spark, path, schema, ["as_of"]).filter(F.col("as_of") == F.lit(as_of))
+            .drop("as_of", "copy"))
 
 
 def orphan_subscriptions(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradewind import settings
 from tradewind.operators import history as hi
 from tradewind.session import output_root, prepare
-from tradewind.sinks.writers import read_or_empty, replace_partitions, rows_in_partitions_of, stage
+from tradewind.sinks.writers import read_current, rows_in_partitions_of, write_version
 from tradewind.sources import schemas, tables
 
 _LATEST = """(SELECT * EXCLUDE (rn) FROM (
@@ -44,21 +44,26 @@ SELECT region_id, type_id, traded_volume, CAST(rank AS INTEGER) AS rank FROM (
 WHERE rank <= 50"""
 
 
-def merge_into_archive(incoming: DataFrame, archive_path: str, staging_root: str) -> DataFrame:
+def merge_into_archive(incoming: DataFrame, archive_path: str) -> DataFrame:
     """Merge landed history into the archive stored at ``archive_path``.
 
-    Only regions present in ``incoming`` are read and rewritten. Their stored rows and
-    the new rows are reduced with :func:`latest_fetch`, the result is staged
-    under ``staging_root`` (it is computed from the files it will replace),
-    and then swapped in per region partition. Returns the staged rows.
+    Only regions present in ``incoming`` are read and rewritten. Their current
+    rows and the new rows are reduced with :func:`latest_fetch`, and the
+    merged rows are written as a new version of each touched region: the
+    result is staged beside the stored files, and readers switch to it per
+    region once it is committed. Returns the archive rows of those regions.
     """
     spark = incoming.sparkSession
-    stored = read_or_empty(spark, archive_path, schemas.PRICE_HISTORY)
+    stored = read_archive(spark, archive_path)
     affected = rows_in_partitions_of(stored, incoming, "region_id").select(*hi.HISTORY_COLUMNS)
     merged = hi.latest_fetch(affected.unionByName(incoming.select(*hi.HISTORY_COLUMNS)))
-    staged = stage(merged, staging_root)
-    replace_partitions(staged, archive_path, ["region_id"])
-    return staged
+    write_version(merged, archive_path, ["region_id"])
+    return rows_in_partitions_of(read_archive(spark, archive_path), incoming, "region_id")
+
+
+def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
+    """The current archive: one row per region, item and day."""
+    return read_current(spark, archive_path, schemas.PRICE_HISTORY, ["region_id"]).select(*hi.HISTORY_COLUMNS)
 
 
 def history_archive_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -69,7 +74,7 @@ def history_archive_job(spark: SparkSession, root: str, out: str | None = None)
     """
     prepare(spark)
     out = out or output_root(spark, root, "history_archive")
-    merged = merge_into_archive(tables.price_history(spark, root), f"{out}/archive", f"{out}/_staging")
+    merged = merge_into_archive(tables.price_history(spark, root), f"{out}/archive")
     return merged.select(*hi.HISTORY_COLUMNS)
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradewind import settings
 from tradewind.operators import orders as ops
@@ -13,9 +14,14 @@ from tradewind.operators import watchlist as wl
 from tradewind.operators.baselines import trailing_baseline
 from tradewind.plans.sqlparts import ISSUED_AT_SQL, exact_mean_3_sql
 from tradewind.session import output_root, prepare
-from tradewind.sinks.writers import replace_partitions, write_json_once
+from tradewind.sinks.writers import read_current, write_json_once, write_version
 from tradewind.sources import tables
 
+UNUSABLE_ORDERS = T.StructType([
+    T.StructField("order_id", T.LongType()), T.StructField("region_id", T.LongType()),
+    T.StructField("type_id", T.LongType()), T.StructField("issued", T.StringType()),
+    T.StructField("reason", T.StringType())])
+
 LISTED_VOLUME_SQL = """
 SELECT region_id, type_id, CAST(SUM(volume_total) AS BIGINT) AS total_volume,
        CAST(COUNT(*) AS BIGINT) AS order_rows
@@ -127,11 +133,9 @@ def validate_orders(spark: SparkSession, root: str, out: str | None = None) -> D
         "order_id", "region_id", "type_id", "issued", "reason")
     # Two passes rather than caching the book: the quarantine pass reads only
     # the six columns its test and output need.
-    replace_partitions(clean, f"{out}/clean", ["region_id"])
-    replace_partitions(bad, f"{out}/quarantine", ["region_id"])
-    schema = "order_id long, type_id long, issued string, reason string, region_id long"
-    return (spark.read.schema(schema).parquet(f"{out}/quarantine")
-            .select("order_id", "region_id", "type_id", "issued", "reason"))
+    write_version(clean, f"{out}/clean", ["region_id"])
+    write_version(bad, f"{out}/quarantine", ["region_id"])
+    return read_current(spark, f"{out}/quarantine", UNUSABLE_ORDERS, ["region_id"])
 
 
 def order_book_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradewind.operators import polls as po
 from tradewind.session import output_root, prepare
-from tradewind.sinks.writers import replace_partitions
+from tradewind.sinks.writers import read_current, write_version
 from tradewind.sources import polls as pl
 from tradewind.sources import tables
 
@@ -47,9 +47,9 @@ def poll_ingest_job(spark: SparkSession, root: str, out: str | None = None) -> D
     prepare(spark)
     out = out or output_root(spark, root, "poll_ingest")
     orders, rejected = accepted_orders_and_rejects(tables.order_polls(spark, root))
-    replace_partitions(orders.select(*pl.POLL_ORDER_COLUMNS), f"{out}/orders", ["region_id"])
-    replace_partitions(rejected, f"{out}/quarantine", ["region_id"])
-    return spark.read.schema(pl.POLL_ORDERS).parquet(f"{out}/orders").select(*pl.POLL_ORDER_COLUMNS)
+    write_version(orders.select(*pl.POLL_ORDER_COLUMNS), f"{out}/orders", ["region_id"])
+    write_version(rejected, f"{out}/quarantine", ["region_id"])
+    return read_current(spark, f"{out}/orders", pl.POLL_ORDERS, ["region_id"]).select(*pl.POLL_ORDER_COLUMNS)
 
 
 def poll_health_report(spark: SparkSession, root: str) -> DataFrame:

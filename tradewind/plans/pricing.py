@@ -19,7 +19,7 @@ from tradewind.operators.orders import in_stock, sell_orders
 from tradewind.plans.sizing import join_small, materialize
 from tradewind.plans.sqlparts import ELIGIBLE_SELLS_SQL, exact_mean_3_sql
 from tradewind.session import output_root, prepare
-from tradewind.sinks.writers import replace_partitions
+from tradewind.sinks.writers import write_version
 from tradewind.sources import tables
 
 KEY = ["region_id", "type_id"]
@@ -278,7 +278,7 @@ def split_watched(watched: DataFrame, as_of: dt.date):
 
 def write_quarantine(orders: DataFrame, unpriced_keys: DataFrame, as_of: dt.date, out: str) -> None:
     """Replace the day's quarantine with every landed row of the unpriced keys."""
-    replace_partitions(unpriced_orders(orders, unpriced_keys, as_of), f"{out}/quarantine", ["as_of", "region_id"])
+    write_version(unpriced_orders(orders, unpriced_keys, as_of), f"{out}/quarantine", ["as_of", "region_id"])
 
 
 def unpriced_orders(orders: DataFrame, unpriced_keys: DataFrame, as_of: dt.date) -> DataFrame:

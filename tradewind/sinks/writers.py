@@ -1,11 +1,25 @@
-"""File sinks built on Spark's writers and commit protocol."""
+"""File sinks built on Spark's writers and commit protocol.
+
+Outputs are never overwritten in place. A table that is "replaced" (an
+outbox day, an archive region, a published watchlist) is written as a new
+version beside the old ones: every write adds a ``version=`` partition under
+each logical partition it covers, and readers take the newest version of
+each logical partition. A rerun therefore never duplicates rows, readers see
+either the old or the new version of a partition and never a mix, and no
+file written by an earlier run is removed. Superseded versions stay until the
+storage owner's retention removes them.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+VERSION_COL = "version"
 
 
 def balanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
@@ -30,33 +44,58 @@ def write_json_once(df: DataFrame, path: str) -> bool:
     return not existed
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    """Overwrite only the partitions present in ``df``.
+def new_version() -> str:
+    """A version name that sorts by creation time and is unique."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:12]
 
-    With dynamic partition overwrite, Spark stages the new files and swaps
-    each partition in at job commit, so a rerun for the same partition
-    replaces it instead of adding rows, and a failed run leaves the old one.
-    """
-    (balanced(df, partition_cols).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_cols)
-       .format(fmt)
-       .save(path))
 
+def write_version(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> str:
+    """Write ``df`` as a new version of each logical partition it contains.
 
-def append_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    balanced(df, partition_cols).write.mode("append").partitionBy(*partition_cols).format(fmt).save(path)
+    Partitions absent from ``df`` keep their current version. Returns the
+    version name.
+    """
+    version = new_version()
+    (balanced(df, partition_cols).withColumn(VERSION_COL, F.lit(version))
+     .write.mode("append").partitionBy(*partition_cols, VERSION_COL).format(fmt).save(path))
+    return version
 
 
-def stage(df: DataFrame, folder: str, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` to a new folder under ``folder`` and read it back.
+def read_current(spark: SparkSession, path: str, schema: T.StructType, partition_cols: list[str],
+                 fmt: str = "parquet") -> DataFrame:
+    """The newest version of every logical partition of a versioned table.
 
-    Used before replacing stored files with a result that was computed from
-    them: the staged copy no longer depends on the files being replaced.
+    Current versions are found from the file listing (partition values in
+    the paths, no data read) and applied as a filter on partition columns,
+    so superseded versions' files are pruned, never opened.
     """
-    path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
-    df.write.format(fmt).save(path)
-    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
+    full = T.StructType([f for f in schema.fields if f.name != VERSION_COL]
+                        + [T.StructField(VERSION_COL, T.StringType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    table = spark.read.schema(full).format(fmt).load(path)
+    latest: dict[tuple, str] = {}
+    for file in table.inputFiles():
+        values = dict(seg.split("=", 1) for seg in file.split("/") if "=" in seg)
+        if VERSION_COL not in values:
+            continue
+        key = tuple(values.get(c) for c in partition_cols)
+        if values[VERSION_COL] > latest.get(key, ""):
+            latest[key] = values[VERSION_COL]
+    names = [*partition_cols, VERSION_COL]
+    if not latest:
+        return table.limit(0).select(*schema.fieldNames())
+    versions = sorted(set(latest.values()))
+    types = {f.name: f.dataType for f in full.fields}
+    current = spark.createDataFrame([(*key, v) for key, v in latest.items()],
+                                    T.StructType([T.StructField(n, T.StringType()) for n in names]))
+    current = current.select(*[F.col(n).cast(types[n]).alias(n) for n in names])
+    pruned = table.filter(F.col(VERSION_COL).isin(versions))
+    return pruned.join(F.broadcast(current), names, "left_semi").select(*schema.fieldNames())
+
+
+def append_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
+    balanced(df, partition_cols).write.mode("append").partitionBy(*partition_cols).format(fmt).save(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -30,8 +30,7 @@ from tradewind.operators.watchlist import rank_top_n
 from tradewind.plans import market
 from tradewind.plans.sizing import join_small
 from tradewind.session import output_root, prepare
-from tradewind.sinks.writers import (path_exists, read_or_empty, replace_partitions, rows_in_partitions_of,
-                                     stage)
+from tradewind.sinks.writers import path_exists, read_current, rows_in_partitions_of, write_version
 from tradewind.sources import polls as pl
 from tradewind.sources import schemas, tables
 from tradewind.streaming import verdicts as vd
@@ -77,13 +76,15 @@ def _run(writer, checkpoint: str) -> None:
 def _batch_writer(path: str, partition_cols: tuple[str, ...] = ()):
     """foreachBatch function writing each micro-batch to its own partition."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id", *partition_cols])
+        write_version(batch.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id", *partition_cols])
     return write
 
 
-def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read_batches(spark: SparkSession, path: str, schema: T.StructType,
+                  partition_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Everything the micro-batches wrote: the newest version of each batch's output."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    return read_or_empty(spark, path, full).drop("batch_id")
+    return read_current(spark, path, full, ["batch_id", *partition_cols]).drop("batch_id")
 
 
 def deduped_polls(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +117,7 @@ def stream_poll_ingest(spark: SparkSession, root: str, out: str | None = None) -
         _batch_writer(rejects_path)(rejected, batch_id)
 
     _run(deduped_polls(spark, root).writeStream.foreachBatch(_once(write)), f"{out}/checkpoint")
-    return _read_batches(spark, orders_path, pl.POLL_ORDERS).select(*pl.POLL_ORDER_COLUMNS)
+    return _read_batches(spark, orders_path, pl.POLL_ORDERS, ("region_id",)).select(*pl.POLL_ORDER_COLUMNS)
 
 
 def publish_inputs(spark: SparkSession, root: str, top_n: int = settings.DEFAULT_TOP_N) -> tuple[str, str]:
@@ -143,7 +144,7 @@ def _verdicts_of(batch: DataFrame, inputs: tuple[str, str], discount_percent: fl
     watchlist_path, baselines_path = inputs
     watched = spark.read.schema(WATCHLIST).json(watchlist_path)
     days = batch.select(F.to_date("polled_at").alias("as_of"))
-    stored = read_or_empty(spark, baselines_path, BASELINES)
+    stored = read_current(spark, baselines_path, BASELINES, ["as_of"])
     return vd.judge_polls(batch, watched, rows_in_partitions_of(stored, days, "as_of"), discount_percent)
 
 
@@ -163,6 +164,8 @@ STREAM_ALERTS = _schema(("alert_id", _STR), ("poll_id", _LONG), ("region_id", _L
 WATCHLIST = _schema(("region_id", _LONG), ("type_id", _LONG), ("total_volume", _LONG), ("rank", T.IntegerType()))
 BASELINES = _schema(("region_id", _LONG), ("type_id", _LONG), ("avg_price", _DOUBLE), ("traded_volume", _LONG),
                     ("history_rows", _LONG), ("as_of", T.DateType()))
+LATEST_BOOKS = _schema(("region_id", _LONG), ("type_id", _LONG), ("poll_id", _LONG), ("polled_at", _TS),
+                       ("orders", _LONG), ("best_ask", _DOUBLE))
 SUBSCRIPTION_COPIES = _schema(("region_id", _LONG), ("subscriber_id", _STR), ("copies", _LONG))
 
 
@@ -278,10 +281,10 @@ def latest_book_per_key(spark: SparkSession, root: str, out: str | None = None)
     path = f"{out}/books"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        write_version(batch, path, [])
 
     _run(latest.writeStream.outputMode("complete").foreachBatch(write), f"{out}/checkpoint")
-    return spark.read.parquet(path)
+    return read_current(spark, path, LATEST_BOOKS, [])
 
 
 # ---------------------------------------------------------------- orders, history, requests
@@ -302,10 +305,10 @@ def stream_watchlist(spark: SparkSession, root: str, top_n: int = settings.DEFAU
     path = f"{out}/watchlist"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rank_top_n(batch, "total_volume", top_n).write.mode("overwrite").parquet(path)
+        write_version(rank_top_n(batch, "total_volume", top_n), path, [])
 
     _run(totals.writeStream.outputMode("complete").foreachBatch(write), f"{out}/checkpoint")
-    return spark.read.parquet(path).select(*KEY, "total_volume", "rank")
+    return read_current(spark, path, WATCHLIST, [])
 
 
 def stream_history_baselines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -331,16 +334,15 @@ def stream_history_baselines(spark: SparkSession, root: str, out: str | None = N
                                "traded_volume", "history_rows")
         s = batch.sparkSession
         if not path_exists(s, path):
-            replace_partitions(changed.select(*cols), path, ["as_of"])
+            write_version(changed.select(*cols), path, ["as_of"])
             return
-        stored = s.read.schema(changed.schema).parquet(path)
+        stored = read_current(s, path, BASELINES, ["as_of"])
         keep = (rows_in_partitions_of(stored, changed, "as_of")
                 .join(changed.select(*KEY, "as_of"), [*KEY, "as_of"], "left_anti"))
-        merged = stage(keep.select(*cols).unionByName(changed.select(*cols)), f"{out}/_staging")
-        replace_partitions(merged, path, ["as_of"])
+        write_version(keep.select(*cols).unionByName(changed.select(*cols)), path, ["as_of"])
 
     _run(agg.writeStream.outputMode("update").foreachBatch(_once(write)), f"{out}/checkpoint")
-    return spark.read.schema(BASELINES).parquet(path).select(*cols)
+    return read_current(spark, path, BASELINES, ["as_of"]).select(*cols)
 
 
 # Subscription pairs are spread over this many hash buckets, so a micro-batch
@@ -377,19 +379,18 @@ def stream_subscription_state(spark: SparkSession, root: str, out: str | None =
         base = tables.subscriptions(s, root)
         if batch_id == 0 or not path_exists(s, pub_path):
             start = sb.copy_counts(base).withColumn("bucket", _pair_bucket())
-            replace_partitions(start, pub_path, ["bucket"])
+            write_version(start, pub_path, ["bucket"])
         touched = requests.select(*sb.PAIR, "bucket").distinct()
-        log = rows_in_partitions_of(_read_batches(s, log_path, log_schema), touched, "bucket")
+        log = rows_in_partitions_of(_read_batches(s, log_path, log_schema, ("bucket",)), touched, "bucket")
         redone = sb.merged_subscriptions(base.join(touched, sb.PAIR, "left_semi"),
                                          log.join(touched, sb.PAIR, "left_semi").drop("bucket"),
                                          keep_empty=True).withColumn("bucket", _pair_bucket())
-        published = s.read.schema(pub_schema).parquet(pub_path)
+        published = read_current(s, pub_path, pub_schema, ["bucket"])
         keep = rows_in_partitions_of(published, touched, "bucket").join(touched, sb.PAIR, "left_anti")
-        merged = stage(keep.select(*pub_schema.fieldNames()).unionByName(redone.select(*pub_schema.fieldNames())),
-                       f"{out}/_staging")
-        replace_partitions(merged, pub_path, ["bucket"])
+        merged = keep.select(*pub_schema.fieldNames()).unionByName(redone.select(*pub_schema.fieldNames()))
+        write_version(merged, pub_path, ["bucket"])
 
     logs = tables.read_table_stream(spark, root, "subscription_log")
     _run(logs.writeStream.foreachBatch(_once(write)), f"{out}/checkpoint")
-    return (spark.read.schema(pub_schema).parquet(pub_path)
+    return (read_current(spark, pub_path, pub_schema, ["bucket"])
             .filter(F.col("copies") >= 1).select(*sb.PAIR, "copies"))
