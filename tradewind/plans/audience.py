@@ -114,7 +114,8 @@ def subscription_merge_job(spark: SparkSession, root: str, as_of=None, out: str
     """Apply the request log to the subscriptions and store the new multiset.
 
     The stored table keeps one row per copy, in a partition per evaluation
-    day that is swapped in whole at commit. Copies per pair are computed
+    day written as a new version that readers switch to once it is
+    committed, so a rerun replaces the day whole. Copies per pair are computed
     once (checkpointed), then written and returned.
     """
     prepare(spark)

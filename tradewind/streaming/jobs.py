@@ -5,9 +5,11 @@ any state) in a checkpoint, and writes its output so that a restarted or
 replayed micro-batch cannot add rows twice:
 
 * file sinks are exactly-once through their commit log;
-* ``foreachBatch`` sinks overwrite one ``batch_id=`` partition per
-  micro-batch, so a replay of batch N replaces what batch N wrote;
-* tables that are updated in place are staged and swapped per partition.
+* ``foreachBatch`` sinks write each micro-batch as a new version of its
+  own ``batch_id=`` partition, and readers take the newest version, so a
+  replay of batch N replaces what batch N wrote;
+* tables that are updated in place get a new version of each partition
+  they touch (see :mod:`tradewind.sinks.writers`).
 
 Static inputs (watchlist, history, subscriptions) are re-read inside each
 micro-batch, so files that land after the stream started are seen.
