@@ -349,7 +349,7 @@ def stream_history_baselines(spark: SparkSession, root: str, out: str | None = N
 
 # Subscription pairs are spread over this many hash buckets, so a micro-batch
 # reads and replaces only the buckets of the pairs it touches.
-PAIR_BUCKETS = 256
+PAIR_BUCKETS = 32
 
 
 def _pair_bucket():
