@@ -99,9 +99,10 @@ def append_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable table (any files at all)."""
+    """True when ``path`` exists. Resolving a fixed-schema reader lists the
+    path without running a job, and fails when it is missing."""
     try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
+        spark.read.format("binaryFile").load(path)
         return True
     except Exception as exc:  # missing path
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
