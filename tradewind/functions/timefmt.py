@@ -42,11 +42,3 @@ def issued_day_range(first_day: dt.date, last_day: dt.date,
     """
     c = _col(issued)
     return (c >= F.lit(first_day.isoformat())) & (c < F.lit((last_day + dt.timedelta(days=1)).isoformat()))
-
-
-def day_start(day: dt.date) -> Column:
-    return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp")
-
-
-def days_back(day: dt.date, n: int) -> dt.date:
-    return day - dt.timedelta(days=n)

@@ -115,10 +115,3 @@ def book_summary(orders: DataFrame, as_of: dt.date) -> DataFrame:
         at.alias("issued"), F.to_date(at).alias("issued_day")))
     return (sell_orders(orders).groupBy(*KEY)
             .agg(F.sum("volume_total").alias("total_volume"), F.min(candidate).alias("quote")))
-
-
-def quotes_from_summary(summary: DataFrame, as_of: dt.date) -> DataFrame:
-    """The current_quote rows held in a :func:`book_summary`."""
-    return (summary.filter(F.col("quote").isNotNull())
-            .select(*KEY, F.lit(as_of).alias("as_of"), "quote.order_id", "quote.issued", "quote.price",
-                    "quote.volume_remain", (F.col("quote.issued_day") == F.lit(as_of)).alias("from_today")))
