@@ -112,3 +112,12 @@ def test_replayed_micro_batch_replaces_its_own_output(spark, scratch_dir):
     write(rows.limit(1), 4)
     assert jobs._read_batches(spark, f"{scratch_dir}/out", rows.schema).count() == 3
     assert spark.read.parquet(f"{scratch_dir}/out").count() == 5
+
+
+def test_first_copies_drop_repeats_across_arrow_batches():
+    import pyarrow as pa
+    from tradewind.streaming import jobs
+    first = pa.record_batch({"poll_id": [1, 2, 1, 3], "body": ["a", "b", "a", "c"]})
+    second = pa.record_batch({"poll_id": [3, 4, 4, 2, 5], "body": ["c", "d", "d", "b", "e"]})
+    out = list(jobs._first_copies(iter([first, second])))
+    assert [b.column("poll_id").to_pylist() for b in out] == [[1, 2, 3], [4, 5]]
