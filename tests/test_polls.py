@@ -116,8 +116,8 @@ def test_replayed_micro_batch_replaces_its_own_output(spark, scratch_dir):
 
 def test_first_copies_drop_repeats_across_arrow_batches():
     import pyarrow as pa
-    from tradewind.streaming import jobs
+    from tradewind.streaming.repeats import first_copies
     first = pa.record_batch({"poll_id": [1, 2, 1, 3], "body": ["a", "b", "a", "c"]})
     second = pa.record_batch({"poll_id": [3, 4, 4, 2, 5], "body": ["c", "d", "d", "b", "e"]})
-    out = list(jobs._first_copies(iter([first, second])))
+    out = list(first_copies(iter([first, second])))
     assert [b.column("poll_id").to_pylist() for b in out] == [[1, 2, 3], [4, 5]]

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.operators.heavy_hitters import approx_top_items
 from tradewind.operators.orders import in_stock, sell_orders
-from tradewind.operators.watchlist import rank_top_n
 
 # Relative standard deviation asked of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -43,14 +43,12 @@ def approx_price_quantiles(orders: DataFrame, levels=(0.1, 0.5, 0.9),
                       *[F.col("p")[i].alias(f"p{int(round(q * 100))}") for i, q in enumerate(levels)])
 
 
-def approx_watchlist(orders: DataFrame, top_n: int) -> DataFrame:
-    """Each region's most-listed items with their estimated volume.
+def approx_watchlist(orders: DataFrame, top_n: int, error: float = 0.01) -> DataFrame:
+    """Each region's most-listed items from bounded-memory summaries.
 
-    Listed volume is summed per key by a partial aggregate whose memory is
-    one counter per distinct key in a task, independent of the number of
-    order rows, so the estimate carries no error; the top rows per region
-    are then kept by a window group limit.
+    See :mod:`tradewind.operators.heavy_hitters`: per-region Misra-Gries
+    summaries propose candidates, an exact pass over the candidates gives
+    their totals, and regions whose candidates cannot be certified are
+    aggregated exactly.
     """
-    totals = (sell_orders(orders).groupBy("region_id", "type_id")
-              .agg(F.sum("volume_total").cast("double").alias("est_volume")))
-    return rank_top_n(totals, "est_volume", top_n, rank_col="est_rank")
+    return approx_top_items(sell_orders(orders), top_n, error)

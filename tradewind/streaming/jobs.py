@@ -20,8 +20,6 @@ Each job function runs the stream over what has landed
 
 from __future__ import annotations
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +36,7 @@ from tradewind.sinks.writers import path_exists, read_current, rows_in_partition
 from tradewind.sources import polls as pl
 from tradewind.sources import schemas, tables
 from tradewind.streaming import verdicts as vd
+from tradewind.streaming.repeats import first_copies
 
 KEY = ["region_id", "type_id"]
 # Copies of a poll are recognised for this long after its poll time; state
@@ -91,16 +90,6 @@ def _read_batches(spark: SparkSession, path: str, schema: T.StructType,
     return read_current(spark, path, full, ["batch_id", *partition_cols]).drop("batch_id")
 
 
-def _first_copies(batches):
-    """Drop polls whose id was already seen in this partition (vectorized per Arrow batch)."""
-    seen = pd.Index([], dtype="int64")
-    for batch in batches:
-        ids = batch.column("poll_id").to_pandas()
-        keep = ~(ids.duplicated() | ids.isin(seen))
-        seen = seen.append(pd.Index(ids[keep]))
-        yield batch.filter(pa.array(keep.to_numpy()))
-
-
 def deduped_polls(spark: SparkSession, root: str) -> DataFrame:
     """Poll stream with redelivered copies dropped (state bounded by a watermark).
 
@@ -109,7 +98,7 @@ def deduped_polls(spark: SparkSession, root: str) -> DataFrame:
     stateful de-duplication carries at most one copy per partition.
     """
     polls = tables.read_table_stream(spark, root, "order_polls")
-    firsts = polls.mapInArrow(_first_copies, polls.schema)
+    firsts = polls.mapInArrow(first_copies, polls.schema)
     return firsts.withWatermark("polled_at", POLL_DEDUP_HORIZON).dropDuplicates(["poll_id", "polled_at"])
 
 
