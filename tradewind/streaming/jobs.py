@@ -30,7 +30,7 @@ from tradewind.functions.text import alert_id
 from tradewind.operators import subscriptions as sb
 from tradewind.operators.watchlist import rank_top_n
 from tradewind.plans import market
-from tradewind.plans.sizing import join_small
+from tradewind.plans.sizing import join_small, materialize
 from tradewind.session import output_root, prepare
 from tradewind.sinks.writers import path_exists, read_current, rows_in_partitions_of, write_version
 from tradewind.sources import polls as pl
@@ -154,7 +154,10 @@ def _verdicts_of(batch: DataFrame, inputs: tuple[str, str], discount_percent: fl
     watched = spark.read.schema(WATCHLIST).json(watchlist_path)
     days = batch.select(F.to_date("polled_at").alias("as_of"))
     stored = read_current(spark, baselines_path, BASELINES, ["as_of"])
-    return vd.judge_polls(batch, watched, rows_in_partitions_of(stored, days, "as_of"), discount_percent)
+    # The batch's baselines (its days only) are materialized first: the join
+    # then needs no pruning subquery that would parse the poll bodies again.
+    base = materialize(rows_in_partitions_of(stored, days, "as_of").select(*KEY, "as_of", "avg_price"))
+    return vd.judge_polls(batch, watched, base, discount_percent)
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
