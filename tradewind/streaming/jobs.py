@@ -44,16 +44,20 @@ KEY = ["region_id", "type_id"]
 POLL_DEDUP_HORIZON = "30 days"
 
 
+_STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _session_for_streams(spark: SparkSession) -> SparkSession:
+    """UTC session settings, and RocksDB state unless another store was chosen.
+
+    RocksDB keeps large keyed state off the JVM heap. A query restarted from
+    a checkpoint keeps the store recorded in that checkpoint.
+    """
     prepare(spark)
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or \
-            "HDFSBackedStateStoreProvider" in spark.conf.get("spark.sql.streaming.stateStore.providerClass"):
-        # RocksDB keeps large keyed state off the JVM heap.
-        try:
-            spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                           "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-        except Exception:
-            pass
+    current = spark.conf.get(_STATE_STORE_CONF, None) or ""
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_STORE_CONF, _ROCKSDB)
     return spark
 
 
