@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from tradewind.session import prepare, work_dir
 
+# Texts vary widely in length, so batches for Python are cut by bytes as well as by rows.
+BATCH_BYTES = "16m"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One landed table of texts, as it is."""
     prepare(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
