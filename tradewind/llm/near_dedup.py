@@ -155,7 +155,9 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
             .filter(F.col("alike") >= threshold / 100 - SKETCH_MARGIN))
     near = staged(near, "near")
     ends = near.select(F.col("a").alias("node")).unionByName(near.select(F.col("b").alias("node"))).distinct()
-    texts = staged(docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(ends, "node", "left_semi")
+    # Joined by sorting at every size, so that disk use grows with the input and not in a step.
+    texts = staged(docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+                   .join(ends.hint("merge"), "node", "left_semi")
                    .dropDuplicates(["node"]), "texts")
 
     best = near.select(F.col("a").alias("node"), "a", "b", "alike").unionByName(
