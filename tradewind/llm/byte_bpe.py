@@ -26,11 +26,11 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The split pattern that belongs to the rank files. White space is the Unicode property.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Different space-separated chunks that a task remembers before it starts anew.
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 150_000
 # Bytes of texts or ids handled at once, which bounds a task's working memory.
 SLICE_BYTES = 1 << 20
 # Cells of the segment trees stepped together.
-TREE_CELLS = 1 << 21
+TREE_CELLS = 1 << 19
 
 
 class Ranks:

@@ -114,8 +114,7 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
 def drop_contaminated(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """The rows of ``docs`` that contain no item, unchanged. Rows without an id stay."""
     found = staged(contained_items(docs, items, containment).select("doc_id").distinct(), "contaminated")
-    return docs.join(found.withColumnRenamed("doc_id", "found_doc_id"),
-                     F.col("doc_id") == F.col("found_doc_id"), "left_anti")
+    return docs.join(found, docs["doc_id"] == found["doc_id"], "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

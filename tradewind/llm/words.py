@@ -16,7 +16,7 @@ import pyarrow as pa
 WIDTH = 5
 # Bytes of text hashed at once. It bounds the working memory of a task (about
 # forty bytes for each byte of text); a longer text is a slice of its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
