@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tradewind.llm.components import connected_components
@@ -90,7 +91,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["doc_id", "n_shingles", "set_key", "bands", "sketch"])
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
     """The share of equal sketch bytes."""
     left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, COORDINATES) for x in (a, b))

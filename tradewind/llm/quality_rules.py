@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tradewind.llm.staging import read, staged
@@ -128,7 +129,7 @@ def _distance(x: Column, centre: Column, inverse: Column) -> Column:
     return sum((F.get(inverse, i * size + j) * gap[i] * gap[j] for i in range(size) for j in range(size)), F.lit(0.0))
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
 def _inverse(moments: pa.Array) -> pa.Array:
     """The inverse covariance from means and mean products, with no spread below SPREADS."""
     size = len(SPREADS)
