@@ -7,6 +7,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
+from tradewind.sources.polls import split_polls
 from tradewind.plans import polls
 from tradewind.streaming import jobs, verdicts
 from tradewind.sources import polls as pl
@@ -90,3 +91,14 @@ def test_verdicts_use_the_polls_own_day(spark, data_dir):
                              tables.market_orders(spark, root), tables.price_history(spark, root))
     assert v.filter("as_of <> to_date(polled_at)").count() == 0
     assert v.filter("status = 'GOOD' AND price > target_price").count() == 0
+
+
+def test_elements_are_parsed_one_by_one_and_trailing_text_is_bad_json(spark):
+    order = '{"order_id": 7, "price": 2.5}'  # made up for the test
+    bodies = [f"[1, {order}]", f"[{order}] x", "[]]", "[]", "{}}", '[],"b":1', "{}"]
+    polls = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "poll_id long, body string").selectExpr(
+        "poll_id", "1L AS region_id", "2L AS type_id", "timestamp '2025-01-01' AS polled_at", "200 AS status", "body")
+    orders, rejected = split_polls(polls)
+    assert [(r.poll_id, r.order_id) for r in orders.collect()] == [(0, 7)]
+    assert {r.poll_id: r.reason for r in rejected.collect()} == {
+        1: "bad_json", 2: "bad_json", 4: "bad_json", 5: "bad_json", 6: "wrong_shape"}

@@ -5,12 +5,13 @@ import os
 import re
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.frames import history_frame
 from tradewind.plans import alerting, audience, history, market
 from tradewind.sources import schemas
 from tradewind.operators.alerts import ALERTS
-from tradewind.sinks.writers import read_current
+from tradewind.sinks.writers import read_current, write_version
 from tradewind.sources.ingest import ingest_new_regions
 
 
@@ -94,3 +95,34 @@ def test_minted_subscriber_ids_are_stable(spark, scratch_dir):
     assert "kept-id" in ids and len(set(ids)) == 3
     v4 = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
     assert all(v4.match(i) for i in ids if i != "kept-id")
+
+
+def test_rerun_without_good_signals_returns_no_alerts(spark, data_dir, scratch_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    assert alerting.alert_job(spark, root, discount_percent=3.0, out=scratch_dir).count() > 0
+    assert alerting.alert_job(spark, root, discount_percent=99.99, out=scratch_dir).count() == 0
+
+
+def test_versions_show_only_once_recorded_and_replace_their_scope(spark, scratch_dir):
+    schema = T.StructType([T.StructField("v", T.LongType()), T.StructField("day", T.StringType()),
+                           T.StructField("region", T.LongType())])
+    path = f"{scratch_dir}/table"
+
+    def write(rows, **how):
+        write_version(spark.createDataFrame(rows, schema), path, ["day", "region"], **how)
+
+    def stored():
+        return sorted(r.v for r in read_current(spark, path, schema, ["day", "region"]).collect())
+
+    assert stored() == []
+    write([(1, "a", 1), (2, "a", 2), (3, "b", 1)])
+    write([(4, "a", 1)])
+    assert stored() == [2, 3, 4]
+    write([(5, "a", 1)], replaces={"day": "a"})
+    assert stored() == [3, 5]
+    # A write that stopped before its record: its files are there, its rows are not.
+    (spark.createDataFrame([(9, "b", 1, "9999")], "v long, day string, region long, version string")
+     .write.mode("append").partitionBy("day", "region", "version").parquet(path))
+    assert stored() == [3, 5]
+    write([], replaces={})
+    assert stored() == []

@@ -93,7 +93,7 @@ def bid_ask_spread(orders: DataFrame) -> DataFrame:
     spread = F.col("best_ask") - F.col("best_bid")
     return agg.select("region_id", "type_id", "best_ask", "best_bid",
                       spread.alias("spread"),
-                      (spread / F.col("best_ask") * 100).alias("spread_pct"))
+                      (F.try_divide(spread, F.col("best_ask")) * 100).alias("spread_pct"))
 
 
 def market_depth(current_orders: DataFrame, band_percent: float = 5.0) -> DataFrame:
@@ -117,7 +117,7 @@ def price_outliers(orders: DataFrame, baselines: DataFrame, low: float = 0.5, hi
     """In-stock sell orders priced below ``low`` or above ``high`` times the baseline."""
     live = sell_orders(in_stock(orders)).filter(F.col("price").isNotNull())
     base = baselines.filter(F.col("avg_price").isNotNull()).select("region_id", "type_id", "avg_price")
-    ratio = F.col("price") / F.col("avg_price")
+    ratio = F.try_divide(F.col("price"), F.col("avg_price"))
     return (live.join(base, ["region_id", "type_id"])
             .withColumn("ratio", ratio)
             .filter((F.col("ratio") < low) | (F.col("ratio") > high))

@@ -49,7 +49,7 @@ def book_changes(accepted_polls: DataFrame, order_rows: DataFrame) -> DataFrame:
              .filter(F.col("prev_poll_id").isNotNull())
              .select("poll_id", "prev_poll_id", *KEY))
     one = (order_rows.groupBy("poll_id", "order_id")
-           .agg(F.min(F.struct("volume_remain", "price")).alias("v"))
+           .agg(F.min(F.struct(F.col("volume_remain").isNull().alias("unknown"), "volume_remain", "price")).alias("v"))
            .select("poll_id", "order_id", F.col("v.volume_remain").alias("vr"), F.col("v.price").alias("px")))
     cur = chain.join(one, "poll_id")
     prev = (chain.join(one.withColumnRenamed("poll_id", "prev_poll_id"), "prev_poll_id")

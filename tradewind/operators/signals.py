@@ -16,17 +16,6 @@ SIGNAL_COLUMNS = ["region_id", "type_id", "as_of", "rank", "price", "issued", "a
                   "traded_volume", "target_price", "is_good", "status"]
 
 
-def judge(watched: DataFrame, quotes: DataFrame, baselines: DataFrame, as_of: dt.date,
-          discount_percent: float) -> DataFrame:
-    """Pair every watched key with its quote and baseline and give a verdict.
-
-    All three inputs are already aggregated to one row per key, so these
-    joins move only per-key rows, never raw orders or history.
-    """
-    q = quotes.select(*KEY, "price", "issued")
-    return judge_quoted(watched.select(*KEY, "rank").join(q, KEY, "left"), baselines, as_of, discount_percent)
-
-
 def judge_quoted(watched: DataFrame, baselines: DataFrame, as_of: dt.date, discount_percent: float) -> DataFrame:
     """Verdicts of watched keys that already carry ``price`` and ``issued`` (NULL when unquoted)."""
     b = baselines.select(*KEY, "avg_price", "traded_volume")

@@ -63,9 +63,9 @@ def alerts_for(signals: DataFrame, audience_pairs: DataFrame, items: DataFrame,
     return al.fan_out(good, audience_pairs, items, discount_percent).select(*al.ALERT_COLUMNS)
 
 
-def write_outbox(alerts: DataFrame, path: str) -> None:
-    """Replace the outbox partition of each evaluation day in ``alerts``."""
-    write_version(alerts, path, ["as_of"])
+def write_outbox(alerts: DataFrame, path: str, as_of) -> None:
+    """Replace the alerts of the evaluation day, also by none."""
+    write_version(alerts, path, ["as_of"], replaces={"as_of": as_of})
 
 
 def read_outbox(spark: SparkSession, path: str, as_of) -> DataFrame:
@@ -87,7 +87,7 @@ def alert_job(spark: SparkSession, root: str, as_of=None, top_n: int = settings.
     pairs = audience_of(tables.subscriptions(spark, root), tables.subscribers(spark, root))
     alerts = alerts_for(sig, pairs, tables.item_types(spark, root), discount_percent)
     out = out or output_root(spark, root, "alerts")
-    write_outbox(alerts, f"{out}/outbox")
+    write_outbox(alerts, f"{out}/outbox", as_of)
     return read_outbox(spark, f"{out}/outbox", as_of)
 
 
@@ -171,7 +171,7 @@ def daily_alert_run(spark: SparkSession, root: str, as_of=None, top_n: int = set
     sig = sg.judge_quoted(quoted, bl.trailing_baseline(history_rows, as_of), as_of, discount_percent)
     pairs = audience_of(merged, tables.subscribers(spark, root))
     alerts = alerts_for(sig, pairs, tables.item_types(spark, root), discount_percent)
-    write_outbox(alerts, f"{out}/outbox")
+    write_outbox(alerts, f"{out}/outbox", as_of)
     return read_outbox(spark, f"{out}/outbox", as_of)
 
 

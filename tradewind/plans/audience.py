@@ -123,12 +123,13 @@ def subscription_merge_job(spark: SparkSession, root: str, as_of=None, out: str
     merged = materialize(sb.merged_subscriptions(tables.subscriptions(spark, root),
                                                  tables.subscription_log(spark, root)))
     out = out or output_root(spark, root, "subscriptions")
-    write_subscriptions(sb.expand_copies(merged).withColumn("as_of", F.lit(as_of)), out)
+    write_subscriptions(sb.expand_copies(merged).withColumn("as_of", F.lit(as_of)), out, as_of)
     return merged.select("region_id", "subscriber_id", "copies")
 
 
-def write_subscriptions(copies: DataFrame, path: str) -> None:
-    write_version(copies.select("region_id", "subscriber_id", "copy", "as_of"), path, ["as_of"])
+def write_subscriptions(copies: DataFrame, path: str, as_of) -> None:
+    write_version(copies.select("region_id", "subscriber_id", "copy", "as_of"), path, ["as_of"],
+                  replaces={"as_of": as_of})
 
 
 def read_subscriptions(spark: SparkSession, path: str, as_of) -> DataFrame:

@@ -133,8 +133,8 @@ def validate_orders(spark: SparkSession, root: str, out: str | None = None) -> D
         "order_id", "region_id", "type_id", "issued", "reason")
     # Two passes rather than caching the book: the quarantine pass reads only
     # the six columns its test and output need.
-    write_version(clean, f"{out}/clean", ["region_id"])
-    write_version(bad, f"{out}/quarantine", ["region_id"])
+    write_version(clean, f"{out}/clean", ["region_id"], replaces={})
+    write_version(bad, f"{out}/quarantine", ["region_id"], replaces={})
     return read_current(spark, f"{out}/quarantine", UNUSABLE_ORDERS, ["region_id"])
 
 

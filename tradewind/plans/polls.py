@@ -47,8 +47,8 @@ def poll_ingest_job(spark: SparkSession, root: str, out: str | None = None) -> D
     prepare(spark)
     out = out or output_root(spark, root, "poll_ingest")
     orders, rejected = accepted_orders_and_rejects(tables.order_polls(spark, root))
-    write_version(orders.select(*pl.POLL_ORDER_COLUMNS), f"{out}/orders", ["region_id"])
-    write_version(rejected, f"{out}/quarantine", ["region_id"])
+    write_version(orders.select(*pl.POLL_ORDER_COLUMNS), f"{out}/orders", ["region_id"], replaces={})
+    write_version(rejected, f"{out}/quarantine", ["region_id"], replaces={})
     return read_current(spark, f"{out}/orders", pl.POLL_ORDERS, ["region_id"]).select(*pl.POLL_ORDER_COLUMNS)
 
 

@@ -208,7 +208,7 @@ def baseline_trend(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     prev = (bl.trailing_baseline(history, as_of - dt.timedelta(days=span))
             .select(*KEY, F.col("avg_price").alias("previous_avg")))
     both = cur.join(prev, KEY).filter(F.col("current_avg").isNotNull() & F.col("previous_avg").isNotNull())
-    change = (F.col("current_avg") - F.col("previous_avg")) / F.col("previous_avg") * 100
+    change = F.try_divide(F.col("current_avg") - F.col("previous_avg"), F.col("previous_avg")) * 100
     return both.select(*KEY, "current_avg", "previous_avg", change.alias("change_pct"))
 
 
@@ -278,7 +278,8 @@ def split_watched(watched: DataFrame, as_of: dt.date):
 
 def write_quarantine(orders: DataFrame, unpriced_keys: DataFrame, as_of: dt.date, out: str) -> None:
     """Replace the day's quarantine with every landed row of the unpriced keys."""
-    write_version(unpriced_orders(orders, unpriced_keys, as_of), f"{out}/quarantine", ["as_of", "region_id"])
+    write_version(unpriced_orders(orders, unpriced_keys, as_of), f"{out}/quarantine", ["as_of", "region_id"],
+                  replaces={"as_of": as_of})
 
 
 def unpriced_orders(orders: DataFrame, unpriced_keys: DataFrame, as_of: dt.date) -> DataFrame:
@@ -388,7 +389,7 @@ def cross_region_price_gap(spark: SparkSession, root: str, as_of=None) -> DataFr
     return agg.select("type_id", "regions",
                       F.col("c.region_id").alias("cheapest_region"), F.col("c.price").alias("cheapest_price"),
                       F.col("d.region_id").alias("dearest_region"), (-F.col("d.neg")).alias("dearest_price"),
-                      ((-F.col("d.neg") - F.col("c.price")) / F.col("c.price") * 100).alias("gap_pct"))
+                      (F.try_divide(-F.col("d.neg") - F.col("c.price"), F.col("c.price")) * 100).alias("gap_pct"))
 
 
 def baseline_coverage(spark: SparkSession, root: str, as_of=None,
@@ -541,5 +542,5 @@ def price_volatility(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return (window.groupBy(*KEY)
             .agg(F.count_distinct("date").alias("days"), exact_mean_3("average").alias("avg_price"),
                  F.stddev_samp("average").alias("stddev_price"),
-                 (F.stddev_samp("average") / F.avg("average")).alias("cv"),
+                 F.try_divide(F.stddev_samp("average"), F.avg("average")).alias("cv"),
                  F.min("average").alias("min_average"), F.max("average").alias("max_average")))

@@ -13,6 +13,7 @@ storage owner's retention removes them.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION_COL = "version"
+_RECORD = "version string, replaces string"
 
 
 def balanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
@@ -49,39 +51,58 @@ def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:12]
 
 
-def write_version(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> str:
+def write_version(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",
+                  replaces: dict | None = None) -> str:
     """Write ``df`` as a new version of each logical partition it contains.
 
-    Partitions absent from ``df`` keep their current version. Returns the
-    version name.
+    ``replaces`` names partition values whose older rows this version replaces
+    even where it has none itself: ``{"as_of": day}`` replaces all of that day,
+    ``{}`` the whole table. Without it, partitions absent from ``df`` keep their
+    current version. The version is recorded last; until then readers do not
+    see it, so a write stopped halfway changes nothing. Returns its name.
     """
     version = new_version()
     (balanced(df, partition_cols).withColumn(VERSION_COL, F.lit(version))
      .write.mode("append").partitionBy(*partition_cols, VERSION_COL).format(fmt).save(path))
+    replaces = {} if replaces is None and not partition_cols else replaces
+    scope = None if replaces is None else json.dumps({k: str(v) for k, v in replaces.items()})
+    (df.sparkSession.createDataFrame([(version, scope)], _RECORD).coalesce(1)
+     .write.mode("append").parquet(_records(path)))
     return version
 
 
+def _records(path: str) -> str:
+    return f"{path.rstrip('/')}.versions"
+
+
 def read_current(spark: SparkSession, path: str, schema: T.StructType, partition_cols: list[str],
                  fmt: str = "parquet") -> DataFrame:
-    """The newest version of every logical partition of a versioned table.
+    """The newest recorded version of every logical partition of a versioned table.
 
-    Current versions are found from the file listing (partition values in
-    the paths, no data read) and applied as a filter on partition columns,
-    so superseded versions' files are pruned, never opened.
+    Current versions are found from the records and the file listing (partition
+    values in the paths, no data read) and applied as a filter on partition
+    columns, so superseded versions' files are pruned, never opened.
     """
     full = T.StructType([f for f in schema.fields if f.name != VERSION_COL]
                         + [T.StructField(VERSION_COL, T.StringType())])
-    if not path_exists(spark, path):
+    if not path_exists(spark, _records(path)):
         return spark.createDataFrame([], schema)
+    recorded = {r.version: r.replaces and json.loads(r.replaces)
+                for r in spark.read.schema(_RECORD).parquet(_records(path)).collect()}
     table = spark.read.schema(full).format(fmt).load(path)
     latest: dict[tuple, str] = {}
     for file in table.inputFiles():
         values = dict(seg.split("=", 1) for seg in file.split("/") if "=" in seg)
-        if VERSION_COL not in values:
+        if values.get(VERSION_COL) not in recorded:
             continue
         key = tuple(values.get(c) for c in partition_cols)
         if values[VERSION_COL] > latest.get(key, ""):
             latest[key] = values[VERSION_COL]
+    # The newest replacement of each scope hides older versions of all partitions inside it.
+    scopes = {tuple(sorted(r.items())): v for v, r in sorted(recorded.items()) if r is not None}
+    for scope, version in scopes.items():
+        at = [(partition_cols.index(c), value) for c, value in scope]
+        latest = {k: v for k, v in latest.items() if v >= version or any(k[i] != value for i, value in at)}
     names = [*partition_cols, VERSION_COL]
     if not latest:
         return table.limit(0).select(*schema.fieldNames())
