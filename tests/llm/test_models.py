@@ -64,6 +64,30 @@ def test_near_duplicate_groups_equal_brute_force(spark):
         i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_members_that_no_hub_joins_are_linked(spark):
+    """Texts that share one passage fill large buckets; some pairs among them are linked, but not with a hub."""
+    rng = random.Random(3)
+    passage = [f"p{k}" for k in range(120)]
+    texts = []
+    for k in range(60):  # invented texts of the passage and an ending; every third has a twin
+        own = passage + [f"e{k}_{j}" for j in range(25)]
+        texts.append(" ".join(own))
+        if k % 3 == 0:
+            own[rng.randrange(120, 145)] = "changed"
+            texts.append(" ".join(own))
+    sets = [sorted({hash(tuple(t.split()[i:i + 5])) for i in range(len(t.split()) - 4)}) for t in texts]
+    linked = {(a, b) for a, b in itertools.combinations(range(len(texts)), 2)
+              if 100 * len({*sets[a]} & {*sets[b]}) >= 85 * len({*sets[a]} | {*sets[b]})}
+    found = near_dedup.linked_groups(np.arange(len(sets)), np.array([*map(len, sets)]), np.concatenate(sets), 85)
+    assert {(a, b) for a, b in found.tolist()} == linked and len(linked) == 20
+
+    rows = [(i, i, s) for i, s in enumerate(sets)]
+    late = near_dedup._late_links(spark.createDataFrame(rows, "node long, own long, shingles array<long>"), 85)
+    assert {(r.a, r.b) for r in late.collect()} == linked
+    groups = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.component_id, r.doc_id) for r in groups if not r.kept} == linked
+
+
 def test_held_out_languages_are_predicted(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     known = spark.read.parquet(os.path.join(root, "documents.parquet")).select("doc_id", "lang")

@@ -15,6 +15,13 @@ but the bucket's hubs, the members that share most buckets; small buckets
 compare all. Pairs whose sketches agree closely enough are held against the
 documents' whole shingle sets: first each node's best pair, then the pairs
 that still lie between two groups.
+
+Members of a large bucket that its hubs left in different groups may still be
+linked with each other. They meet last, by their rarest shingles: two sets that
+are similar enough must share one of these, while texts that have only a common
+passage in common seldom do. Those that share one are compared in blocks of
+bounded size, and a block returns no pairs but the groups it found linked. So no
+link between two groups is lost to the number of hubs.
 """
 
 from __future__ import annotations
@@ -40,6 +47,8 @@ COORDINATES = 128
 BAND_ROWS = 5
 BANDS = COORDINATES // BAND_ROWS
 HUBS = 8
+# Shingles in one slice of late members; each member counts as 100 more, which bounds their number.
+SLICE_SHINGLES = 100_000
 # Sketches of a linked pair agree this much less than its similarity with a chance of about 10**-5.
 SKETCH_MARGIN = 0.14
 
@@ -116,11 +125,15 @@ def _linked(threshold: int):
     return check
 
 
-def _meetings(nodes: DataFrame) -> DataFrame:
-    """(a, b): each member of a bucket with the bucket's hubs, once for each pair."""
+def _members(nodes: DataFrame) -> DataFrame:
+    """(band, node, size): the members of every bucket of two nodes or more."""
     placed = nodes.select("node", F.explode("bands").alias("band"))
     shared = placed.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
-    members = staged(placed.join(shared, "band"), "members")
+    return placed.join(shared, "band")
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """(a, b): each member of a bucket with the bucket's hubs, once for each pair."""
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
     rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("weight"), "node"))
     hubs = (members.join(weights, "node").select("band", "weight", "node", rank.alias("rank"))
@@ -129,6 +142,82 @@ def _meetings(nodes: DataFrame) -> DataFrame:
             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
 
 
+def _left_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node, own): members, with their group, of each bucket of several groups whose hubs did not meet all pairs."""
+    placed = (members.filter(F.col("size") > HUBS + 1).join(groups, "node", "left")
+              .select("band", "node", F.coalesce("component", "node").alias("own")))
+    split = placed.groupBy("band").agg(F.min("own").alias("low"), F.max("own").alias("high")).filter("low < high")
+    return placed.join(split, "band", "left_semi").select("node", "own").distinct()
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, values in enumerate(shingle_sets(batch["text"])):
+            yield pa.RecordBatch.from_arrays(
+                [batch["node"].slice(row, 1), batch["own"].slice(row, 1),
+                 pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values.view(np.int64)))],
+                ["node", "own", "shingles"])
+
+
+def _rarest(sets: DataFrame, threshold: int) -> DataFrame:
+    """(shingle, node, n): the shingles of each set of which a linked set must share one.
+
+    A linked set shares ``threshold`` percent of them all, so not all of the
+    rarest that make up the rest and one more can be missing from it.
+    """
+    rows = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = rows.groupBy("shingle").agg(F.count("*").alias("held")).filter("held > 1")
+    node = Window.partitionBy("node")
+    place = F.row_number().over(node.orderBy("held", "shingle")) + F.col("n") - F.count("*").over(node)
+    return (rows.join(counts, "shingle").withColumn("place", place)
+            .filter(f"place <= n - ceil(n * {threshold} / 100) + 1").select("shingle", "node", "n"))
+
+
+def linked_groups(own: np.ndarray, sizes: np.ndarray, values: np.ndarray, threshold: int) -> np.ndarray:
+    """Pairs of groups (rows of two) with linked members among sets of ``sizes`` values each."""
+    _, column, held = np.unique(values, return_inverse=True, return_counts=True)
+    row, met = np.repeat(np.arange(len(own)), sizes), held[column] > 1
+    row, column = row[met], (np.cumsum(held > 1) - 1)[column[met]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(own), len(own)), dtype=np.float32)
+    width = 2048
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [first, first + width])
+        has = np.zeros((len(own), width), dtype=np.float32)
+        has[row[a:b], column[a:b] - first] = 1
+        shared += has @ has.T
+    shared = shared.astype(np.int64)
+    linked = (100 + threshold) * shared >= threshold * (sizes[:, None] + sizes[None, :])
+    a, b = np.nonzero(linked & (own[:, None] < own[None, :]))
+    return np.unique(np.stack([own[a], own[b]], axis=1), axis=0)
+
+
+def _late_links(sets: DataFrame, threshold: int) -> DataFrame:
+    """(a, b): groups linked by members that share one of their rarest shingles."""
+
+    def check(block: pa.Table) -> pa.Table:
+        lists = block["shingles"].combine_chunks()
+        found = linked_groups(block["own"].to_numpy(), np.diff(lists.offsets.to_numpy()), lists.flatten().to_numpy(), threshold)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    rare = _rarest(sets, threshold).join(sets.select("node", "own"), "node")
+    keys = (rare.groupBy("shingle").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.sum(F.col("n") + 100).alias("held"))
+            .filter("low < high").selectExpr("shingle", f"ceil(held / {SLICE_SHINGLES}) AS slices"))
+    blocks = (rare.join(keys, "shingle").withColumn("slice", F.expr("pmod(xxhash64(node), slices)"))
+              .select("node", "shingle", "slice", F.explode(F.expr("sequence(0, slices - 1)")).alias("other"))
+              .select("node", "shingle", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high")))
+    return (blocks.join(sets, "node").groupBy("shingle", "low", "high")
+            .applyInArrow(check, "a long, b long").distinct())
+
+
+def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``nodes`` with their texts, joined by sorting at every size, so that disk use grows with the
+    input and not in a step."""
+    return (docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+            .join(nodes.hint("merge"), "node").dropDuplicates(["node"]))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
@@ -149,17 +238,15 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     nodes = staged(signed.filter("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key")
                    .agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"),
                         F.any_value("sketch").alias("sketch")), "nodes")
-    near = (_meetings(nodes)
+    members = staged(_members(nodes), "members")
+    near = (_meetings(members)
             .join(nodes.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a")), "a")
             .join(nodes.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b")), "b")
             .select("a", "b", _agreement("sketch_a", "sketch_b").alias("alike"))
             .filter(F.col("alike") >= threshold / 100 - SKETCH_MARGIN))
     near = staged(near, "near")
     ends = near.select(F.col("a").alias("node")).unionByName(near.select(F.col("b").alias("node"))).distinct()
-    # Joined by sorting at every size, so that disk use grows with the input and not in a step.
-    texts = staged(docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-                   .join(ends.hint("merge"), "node", "left_semi")
-                   .dropDuplicates(["node"]), "texts")
+    texts = staged(_texts_of(docs, ends), "texts")
 
     best = near.select(F.col("a").alias("node"), "a", "b", "alike").unionByName(
         near.select(F.col("b").alias("node"), "a", "b", "alike"))
@@ -174,6 +261,13 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
         first.select(F.col("node").alias("a"), F.col("component").alias("b")))
     groups = connected_components(links)
 
+    apart = staged(_left_apart(members, groups), "apart")
+    if not apart.isEmpty():
+        sets = staged(_texts_of(docs, apart).select("node", "own", "text")
+                      .mapInArrow(_sets, "node long, own long, shingles array<long>"), "sets")
+        groups = connected_components(_late_links(sets, threshold).unionByName(
+            groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
     return (signed.select("doc_id", "n_shingles", "set_key")
             .join(nodes.select("set_key", "node"), "set_key", "left").join(groups, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
