@@ -92,11 +92,27 @@ def test_restart_with_late_and_repeated_polls(spark, root, scratch_dir):
     assert after.select("alert_id").distinct().count() == after.count()
 
 
-def test_poll_stream_sees_history_landed_after_it_started(spark, root, scratch_dir):
+def test_poll_that_lands_months_late_is_kept_once(spark, root, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    table, half = _split_landing(root, landing, "order_polls", [("polled_at", "descending")])
+    first = jobs.stream_dedup_polls(spark, landing, out=f"{scratch_dir}/out").count()
+    # A poll made up for this test: the oldest one, under a new id and 69 days earlier.
+    late = table.slice(table.num_rows - 1).to_pylist()[0]
+    late |= {"poll_id": 10**12, "polled_at": late["polled_at"] - dt.timedelta(days=69)}
+    for part in (1, 2):  # its second delivery adds nothing
+        pq.write_table(pa.Table.from_pylist([late], table.schema),
+                       os.path.join(landing, "order_polls.parquet", f"part-{part}.parquet"))
+        got = jobs.stream_dedup_polls(spark, landing, out=f"{scratch_dir}/out")
+        assert got.count() == first + 1
+        assert got.filter("poll_id = 1000000000000").count() == 1
+
+
+def test_poll_stream_sees_orders_and_history_landed_after_it_started(spark, root, scratch_dir):
     landing = f"{scratch_dir}/landing"
     os.makedirs(landing)
-    for name in ("market_orders", "subscriptions", "subscribers"):
+    for name in ("subscriptions", "subscribers"):
         pq.write_table(pq.read_table(os.path.join(root, f"{name}.parquet")), os.path.join(landing, f"{name}.parquet"))
+    orders, some = _split_landing(root, landing, "market_orders", [("type_id", "ascending")])
     hist = pq.read_table(os.path.join(root, "price_history.parquet"))
     early = hist.filter(pq_less(hist, "date", "2025-01-20"))
     os.makedirs(os.path.join(landing, "price_history.parquet"))
@@ -104,7 +120,8 @@ def test_poll_stream_sees_history_landed_after_it_started(spark, root, scratch_d
     table, half = _split_landing(root, landing, "order_polls", [("polled_at", "ascending")])
     out = f"{scratch_dir}/out"
     jobs.stream_signal_job(spark, landing, out=out)
-    # The rest of the history lands, then the rest of the polls.
+    # The rest of the orders and the history lands, then the rest of the polls.
+    pq.write_table(orders.slice(some), os.path.join(landing, "market_orders.parquet", "part-1.parquet"))
     pq.write_table(hist.filter(pq_less(hist, "date", "2025-01-20", negate=True)),
                    os.path.join(landing, "price_history.parquet", "part-1.parquet"))
     pq.write_table(table.slice(half), os.path.join(landing, "order_polls.parquet", "part-1.parquet"))

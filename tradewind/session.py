@@ -13,7 +13,7 @@ _LOCAL_WORK_DIRS: dict[int, str] = {}
 # Version of the stored output layout. Default job outputs and stream
 # checkpoints live under it, so a release that changes what a job stores
 # starts fresh instead of resuming from another layout's checkpoints.
-OUTPUT_LAYOUT = "v4"
+OUTPUT_LAYOUT = "v5"
 
 
 def build_session(master: str | None = None, app_name: str = "tradewind",
@@ -83,7 +83,9 @@ def output_root(spark: SparkSession, source_root: str, job: str) -> str:
     """Folder for one job's outputs over one source folder.
 
     Outputs are keyed by the source so that runs over different inputs never
-    read each other's stored tables, and by the output layout version.
+    read each other's stored tables, and by the output layout version. A root
+    with a scheme is taken as given; only a local path depends on the working folder.
     """
-    tag = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
+    source = source_root.rstrip("/") if "://" in source_root else os.path.abspath(source_root)
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/tradewind/{OUTPUT_LAYOUT}/{tag}/{job}"

@@ -29,7 +29,6 @@ from tradewind.functions.pricing import GOOD, NO_PRICE, exact_sum, mean_from_par
 from tradewind.functions.text import alert_id
 from tradewind.operators import subscriptions as sb
 from tradewind.operators.watchlist import rank_top_n
-from tradewind.plans import market
 from tradewind.plans.sizing import join_small, materialize
 from tradewind.session import output_root, prepare
 from tradewind.sinks.writers import path_exists, read_current, rows_in_partitions_of, write_version
@@ -39,10 +38,6 @@ from tradewind.streaming import verdicts as vd
 from tradewind.streaming.repeats import first_copies
 
 KEY = ["region_id", "type_id"]
-# Copies of a poll are recognised for this long after its poll time; state
-# for older polls is dropped. Polls land at most a few days late.
-POLL_DEDUP_HORIZON = "30 days"
-
 
 _STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -95,15 +90,16 @@ def _read_batches(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def deduped_polls(spark: SparkSession, root: str) -> DataFrame:
-    """Poll stream with redelivered copies dropped (state bounded by a watermark).
+    """Poll stream with redelivered copies dropped, however late a poll or its copy lands.
 
+    The state store keeps the id of every poll seen, a few bytes each on disk,
+    and no watermark: dropping old ids would also drop polls that land late.
     Copies of one poll may be a large share of a landing. Each input
     partition first drops the copies it holds itself, so the shuffle into the
     stateful de-duplication carries at most one copy per partition.
     """
     polls = tables.read_table_stream(spark, root, "order_polls")
-    firsts = polls.mapInArrow(first_copies, polls.schema)
-    return firsts.withWatermark("polled_at", POLL_DEDUP_HORIZON).dropDuplicates(["poll_id", "polled_at"])
+    return polls.mapInArrow(first_copies, polls.schema).dropDuplicates(["poll_id"])
 
 
 # ---------------------------------------------------------------- polls
@@ -136,15 +132,15 @@ def stream_poll_ingest(spark: SparkSession, root: str, out: str | None = None) -
 def publish_inputs(spark: SparkSession, root: str, top_n: int = settings.DEFAULT_TOP_N) -> tuple[str, str]:
     """Publish the watchlist and the rolling baselines the poll streams read.
 
-    The watchlist comes from the watchlist job (written once per top_n) and
-    the baselines from the history stream, which keeps them current as
-    history lands. Returns (watchlist folder, baseline table folder).
+    Both come from streams that keep them current, the watchlist as orders land
+    and the baselines as history lands. Returns (watchlist table folder,
+    baseline table folder).
     """
-    watch_out = output_root(spark, root, "watchlist")
+    watch_out = f"{output_root(spark, root, 'poll_watchlists')}/top_n={settings.check_top_n(top_n)}"
     history_out = output_root(spark, root, "stream_history_baselines")
-    market.watchlist_job(spark, root, top_n, out=watch_out)
+    stream_watchlist(spark, root, top_n, out=watch_out)
     stream_history_baselines(spark, root, out=history_out)
-    return f"{watch_out}/top_n={settings.check_top_n(top_n)}", f"{history_out}/baselines"
+    return f"{watch_out}/watchlist", f"{history_out}/baselines"
 
 
 def _verdicts_of(batch: DataFrame, inputs: tuple[str, str], discount_percent: float) -> DataFrame:
@@ -155,7 +151,7 @@ def _verdicts_of(batch: DataFrame, inputs: tuple[str, str], discount_percent: fl
     """
     spark = batch.sparkSession
     watchlist_path, baselines_path = inputs
-    watched = spark.read.schema(WATCHLIST).json(watchlist_path)
+    watched = read_current(spark, watchlist_path, WATCHLIST, [])
     days = batch.select(F.to_date("polled_at").alias("as_of"))
     stored = read_current(spark, baselines_path, BASELINES, ["as_of"])
     # The batch's baselines (its days only) are materialized first: the join
