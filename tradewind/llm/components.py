@@ -26,12 +26,10 @@ def connected_components(links: DataFrame) -> DataFrame:
                    .filter("u <> v").distinct(), "links")
     before = None
     while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _stars(both).filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
-        small = _stars(large)
-        edges = staged(small.select("u", F.col("least").alias("v"))
-                       .unionByName(small.filter("v > least").select(F.col("v").alias("u"), F.col("least").alias("v")))
-                       .distinct(), "stars")
+        large = (_stars(edges.selectExpr("inline(array(struct(u, v), struct(v AS u, u AS v)))"))
+                 .filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")))
+        edges = staged(_stars(large).selectExpr("inline(array(struct(u, least AS v), struct(v AS u, least AS v)))")
+                       .filter("u > v").distinct(), "stars")
         now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first()
         if now == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
