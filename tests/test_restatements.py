@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.compare import assert_same
-from tradewind.plans import alerting, approx, audience, history, market, polls, pricing
+from tradewind.plans import alerting, approx, audience, history, lookup, market, polls, pricing
 
 CASES = [
     (market.listed_volume, market.LISTED_VOLUME_SQL),
@@ -51,6 +51,9 @@ CASES = [
     (audience.subscriber_email_check, audience.SUBSCRIBER_EMAIL_CHECK_SQL),
     (alerting.alert_volume_report, alerting.ALERT_VOLUME_REPORT_SQL),
     (alerting.subscriber_alert_digest, alerting.SUBSCRIBER_ALERT_DIGEST_SQL),
+    (alerting.subscriber_region_overlap, alerting.SUBSCRIBER_REGION_OVERLAP_SQL),
+    (alerting.alert_delivery_status, alerting.ALERT_DELIVERY_STATUS_SQL),
+    (lookup.item_price_lookup, lookup.ITEM_PRICE_LOOKUP_SQL),
     (polls.poll_health_report, polls.POLL_HEALTH_REPORT_SQL),
     (approx.approx_price_quantiles, approx.APPROX_PRICE_QUANTILES_SQL),
 ]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradewind import settings
 from tradewind.functions.pricing import GOOD
+from tradewind.functions.text import strip_space
 from tradewind.operators import alerts as al
 from tradewind.operators import baselines as bl
 from tradewind.operators import signals as sg
@@ -40,6 +41,27 @@ SELECT p.subscriber_id, p.email_address, CAST(SUM(c.copies) AS BIGINT) AS alerts
 FROM c JOIN subscribers p USING (subscriber_id) JOIN g USING (region_id)
 GROUP BY p.subscriber_id, p.email_address"""
 
+SUBSCRIBER_REGION_OVERLAP_SQL = f"""
+WITH s AS ({pricing._signal_sql(settings.DEFAULT_AS_OF, settings.DEFAULT_TOP_N, settings.DEFAULT_DISCOUNT_PERCENT)}),
+p AS (SELECT DISTINCT region_id, subscriber_id FROM subscriptions
+      WHERE subscriber_id IN (SELECT subscriber_id FROM subscribers)),
+m AS (SELECT subscriber_id, list_sort(list(region_id)) AS regions FROM p GROUP BY 1 HAVING COUNT(*) > 1),
+r AS (SELECT subscriber_id, type_id, COUNT(*) AS n FROM p JOIN s USING (region_id)
+      WHERE status = 'GOOD' GROUP BY 1, 2 HAVING COUNT(*) > 1),
+e AS (SELECT subscriber_id, list_sort(list(type_id)) AS items, SUM(n - 1) AS extra FROM r GROUP BY 1)
+SELECT subscriber_id, regions, COALESCE(items, []) AS repeated_items,
+       CAST(COALESCE(extra, 0) AS BIGINT) AS extra_alerts
+FROM m LEFT JOIN e USING (subscriber_id)"""
+
+ALERT_DELIVERY_STATUS_SQL = """
+WITH f AS (SELECT alert_id, delivered_at, lower(trim(outcome)) AS outcome FROM delivery_log
+           WHERE lower(trim(outcome)) IN ('sent', 'bounced')),
+l AS (SELECT alert_id, outcome FROM f
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY alert_id ORDER BY delivered_at DESC, outcome) = 1)
+SELECT as_of, COUNT(*) AS alerts, COUNT(*) FILTER (WHERE outcome = 'sent') AS sent,
+       COUNT(*) FILTER (WHERE outcome = 'bounced') AS bounced, COUNT(*) FILTER (WHERE outcome IS NULL) AS pending
+FROM alert_outbox LEFT JOIN l USING (alert_id) GROUP BY as_of"""
+
 ALERT_ROWS_SQL = f"""
 WITH s AS ({pricing._signal_sql(settings.DEFAULT_AS_OF, settings.DEFAULT_TOP_N, settings.DEFAULT_DISCOUNT_PERCENT)}),
 c AS (SELECT region_id, subscriber_id, COUNT(*) AS copies FROM subscriptions GROUP BY 1, 2)
@@ -133,6 +155,47 @@ def subscriber_alert_digest(spark: SparkSession, root: str, as_of=None, top_n: i
                  F.array_sort(F.collect_set(item)).alias("items")))
 
 
+def subscriber_region_overlap(spark: SparkSession, root: str, as_of=None, top_n: int = settings.DEFAULT_TOP_N,
+                              discount_percent: float = settings.DEFAULT_DISCOUNT_PERCENT) -> DataFrame:
+    """Subscribers of several regions, and the bargains they hear of once for each of several regions.
+
+    Many subscribers share the same regions, so the repeated items are worked
+    out once for each set of regions and not for each subscriber.
+    """
+    good = (pricing.signal_job(spark, root, settings.as_date(as_of), top_n, discount_percent)
+            .filter(F.col("status") == GOOD).select("region_id", "type_id"))
+    holders = (tables.subscriptions(spark, root).select("subscriber_id", "region_id")
+               .join(tables.subscribers(spark, root).select("subscriber_id"), "subscriber_id", "left_semi")
+               .groupBy("subscriber_id").agg(F.array_sort(F.collect_set("region_id")).alias("regions"))
+               .filter(F.size("regions") > 1))
+    repeated = (holders.select("regions").distinct().withColumn("region_id", F.explode("regions"))
+                .join(good, "region_id").groupBy("regions", "type_id").agg((F.count("*") - 1).alias("extra"))
+                .filter("extra > 0").groupBy("regions")
+                .agg(F.array_sort(F.collect_list("type_id")).alias("items"), F.sum("extra").alias("extra")))
+    return (holders.join(repeated, "regions", "left")
+            .select("subscriber_id", "regions",
+                    F.coalesce("items", F.array().cast("array<bigint>")).alias("repeated_items"),
+                    F.coalesce("extra", F.lit(0)).cast("long").alias("extra_alerts")))
+
+
+def alert_delivery_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per evaluation day: stored alerts, and how many were sent, bounced or are pending.
+
+    The latest final entry of the delivery log decides; an alert that was both
+    sent and bounced at that time is bounced. An alert without one is pending.
+    """
+    outcome = F.lower(strip_space("outcome"))
+    # Time and outcome in one number, so that the latest is a plain maximum: odd means bounced.
+    entry = F.unix_micros("delivered_at") * 2 + (outcome == "bounced").cast("long")
+    final = (tables.read_table(spark, root, "delivery_log").filter(outcome.isin("sent", "bounced"))
+             .groupBy("alert_id").agg(F.max(entry).alias("latest")))
+    bounced = F.pmod("latest", F.lit(2)) == 1
+    return (tables.read_table(spark, root, "alert_outbox").select("alert_id", "as_of").join(final, "alert_id", "left")
+            .groupBy("as_of").agg(F.count("*").alias("alerts"), F.count_if(~bounced).alias("sent"),
+                                  F.count_if(bounced).alias("bounced"),
+                                  F.count_if(F.col("latest").isNull()).alias("pending")))
+
+
 def daily_alert_run(spark: SparkSession, root: str, as_of=None, top_n: int = settings.DEFAULT_TOP_N,
                     discount_percent: float = settings.DEFAULT_DISCOUNT_PERCENT,
                     out: str | None = None) -> DataFrame:

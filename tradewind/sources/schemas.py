@@ -74,6 +74,22 @@ SUBSCRIPTION_LOG = T.StructType([
     T.StructField("logged_at", T.TimestampType()),
 ])
 
+ALERT_OUTBOX = T.StructType([
+    T.StructField("alert_id", T.LongType()),
+    T.StructField("as_of", T.DateType()),
+    T.StructField("region_id", T.LongType()),
+    T.StructField("type_id", T.LongType()),
+    T.StructField("subscriber_id", T.StringType()),
+    T.StructField("copy", T.IntegerType()),
+    T.StructField("queued_at", T.TimestampType()),
+])
+
+DELIVERY_LOG = T.StructType([
+    T.StructField("alert_id", T.LongType()),
+    T.StructField("delivered_at", T.TimestampType()),
+    T.StructField("outcome", T.StringType()),
+])
+
 # One element of a poll body: the 12 fields of a market order as the market
 # service sends them (the region is not part of the element).
 POLLED_ORDER = T.StructType([
@@ -99,4 +115,6 @@ TABLES = {
     "subscribers": SUBSCRIBERS,
     "subscriptions": SUBSCRIPTIONS,
     "subscription_log": SUBSCRIPTION_LOG,
+    "alert_outbox": ALERT_OUTBOX,
+    "delivery_log": DELIVERY_LOG,
 }
