@@ -31,7 +31,8 @@ MAX_ORDER = 4
 # A context seen less often than this in the whole sample is no node.
 MIN_CONTEXT = 100
 UNKNOWN = "und"
-# The sample of a language is drawn from each of its shares first, so no task ranks all its texts.
+# Input partitions are dealt to this many shares. The first texts of a language are found in each
+# share and then among these, so no task ranks candidates from the whole input.
 SAMPLE_SHARES = 1024
 
 
@@ -121,12 +122,12 @@ def is_held_out(doc_id: Column) -> Column:
 
 def fit_languages(docs: DataFrame) -> ContextTrees | None:
     """Trees from a bounded sample of the labelled texts outside the held-out ones; None without any."""
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_SHARES))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     sample = (docs.select("doc_id", "text", "lang")
               .filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out(F.col("doc_id")))
               .filter(F.length("text") <= LONGEST_TRAINING_TEXT)
-              .withColumn("place", F.row_number().over(Window.partitionBy("lang", share).orderBy(*order)))
+              .withColumn("share", F.spark_partition_id() % SAMPLE_SHARES)
+              .withColumn("place", F.row_number().over(Window.partitionBy("lang", "share").orderBy(*order)))
               .filter(F.col("place") <= TEXTS_PER_LANGUAGE)
               .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
               .filter(F.col("place") <= TEXTS_PER_LANGUAGE).select("lang", "text").collect())
