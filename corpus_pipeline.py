@@ -16,6 +16,8 @@ from tradewind.llm.staging import read, staged
 
 # Documents whose language is less certain than this are rejected.
 MIN_LANGUAGE_SCORE = 0.5
+# Texts that share this percentage of their five-word shingles add too little to train on both.
+NEAR_DUPLICATE_PERCENT = 80
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one of smallest id."""
-    gone = near_dedup.near_duplicates(docs).filter("NOT kept").select("doc_id").distinct()
+    gone = near_dedup.near_duplicates(docs, threshold=NEAR_DUPLICATE_PERCENT).filter("NOT kept").select("doc_id").distinct()
     return docs.join(gone, docs["doc_id"] == gone["doc_id"], "left_anti")
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
+import corpus_pipeline
 from tradewind.llm import block_labeller, byte_bpe, html_blocks, language_id, near_dedup, page_layouts, quality_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -88,6 +89,14 @@ def test_members_that_no_hub_joins_are_linked(spark):
     assert {(r.component_id, r.doc_id) for r in groups if not r.kept} == linked
 
 
+def test_training_data_keeps_one_of_two_texts_alike_by_four_fifths(spark):
+    words = [f"w{k}" for k in range(104)]  # invented texts of 100 shingles
+    texts = [words, words[:94] + [f"x{k}" for k in range(10)], words[:90] + [f"y{k}" for k in range(14)]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    # The second shares 90 of 110 shingles with the first; the third 86 of 114 with either.
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").orderBy("doc_id").collect()] == [0, 2]
+
+
 def test_held_out_languages_are_predicted(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     known = spark.read.parquet(os.path.join(root, "documents.parquet")).select("doc_id", "lang")
