@@ -113,6 +113,20 @@ def test_symbol_spam_is_an_outlier(spark):
     assert [r.doc_id for r in found.filter("NOT kept").collect()] == [200]
 
 
+def test_outliers_of_small_sources_are_found(spark):
+    rng = random.Random(6)
+    rows = []
+    for k in range(120):  # invented texts; no source has more than three, and one language has ten
+        text = " ".join(f"word{rng.randrange(900)}" for _ in range(rng.randrange(40, 300)))
+        rows.append((k, text, "en" if k < 110 else None, f"s{k // 3}"))
+    spam = " ".join(f"word{k}###" for k in range(100))  # made-up spam
+    rows += [(200, spam, "en", "s0"), (201, spam, None, "s39"), (202, spam, "fr", None), (203, "too short", "it", "s")]
+    found = quality_rules.judge_quality(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert len(found) == len(rows) and all(r.distance is not None for r in found)
+    assert sorted(r.doc_id for r in found if not r.kept) == [200, 201, 202, 203]
+
+
 def test_labeller_finds_articles_of_unseen_layouts():
     model = block_labeller.train(pages=300)
     right = []

@@ -5,7 +5,9 @@ source, the minimum-covariance-determinant estimate finds the mean and
 covariance of the most compact three quarters of its documents: starting from
 medians, each concentration step takes the documents nearest to the present
 estimate and estimates anew from them. A document whose Mahalanobis distance
-from its group exceeds the cutoff is rejected.
+from its group exceeds the cutoff is rejected. Where a language and source have
+too few documents for an estimate of their own, that of the language judges
+them, and where the language has too few as well, that of all documents.
 
 All steps are grouped counts and sums over every document, so a group may hold
 any share of the corpus. Distances are ranked by exact counts in narrow bins.
@@ -32,7 +34,7 @@ MAX_REPEAT_PERCENT = 20
 # Share of each group that the estimate is taken from.
 CORE = 0.75
 STEPS = 4
-# Groups with fewer documents have no estimate; only the fixed limits judge them.
+# A language and source, or a language, with fewer documents is judged by the next wider group.
 MIN_GROUP = 50
 # Smallest standard deviation of each transformed statistic, in the order of
 # ``vector``: a statistic that hardly varies in a group must not reject a
@@ -108,9 +110,32 @@ def vector() -> Column:
                    F.sqrt(F.col("n_dup_lines") / words), F.sqrt(F.col("n_repeat_words") / words))
 
 
-def _grouped(df: DataFrame, model: DataFrame) -> DataFrame:
-    m = model.withColumnsRenamed({"lang": "m_lang", "source": "m_source"})
-    return df.join(m, df["lang"].eqNullSafe(m["m_lang"]) & df["source"].eqNullSafe(m["m_source"])).drop("m_lang", "m_source")
+def judging_groups(judged: DataFrame) -> DataFrame:
+    """lang, source, judge and helps of each language and source of ``judged`` (lang, source, base_failed).
+
+    ``judge`` is the group whose estimate judges the documents, ``helps`` are
+    the groups whose estimates they are part of. A group is a struct of its
+    width, language and source, the last two null where it spans them all.
+    """
+    sizes = judged.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
+    small = F.col("n") < MIN_GROUP
+    languages = (sizes.groupBy(F.col("lang").alias("of"))
+                 .agg(F.sum("n").alias("n_lang"), F.max(small).alias("asked")))
+    asked = languages.agg(F.max(F.col("asked") & (F.col("n_lang") < MIN_GROUP)).alias("all_asked"))
+    no_name = F.lit(None).cast("string")
+    own, language, everything = (
+        F.struct(F.lit(width).alias("width"), lang.cast("string").alias("lang"), source.cast("string").alias("source"))
+        for width, lang, source in ((0, F.col("lang"), F.col("source")), (1, F.col("lang"), no_name), (2, no_name, no_name)))
+    wide = F.col("n_lang") >= MIN_GROUP
+    helps = F.array(F.when(~small, own), F.when(wide & F.col("asked"), language), F.when(F.col("all_asked"), everything))
+    return (sizes.join(languages, F.col("lang").eqNullSafe(F.col("of"))).crossJoin(F.broadcast(asked))
+            .select("lang", "source", F.when(~small, own).when(wide, language).otherwise(everything).alias("judge"),
+                    F.array_compact(helps).alias("helps")))
+
+
+def _with_groups(df: DataFrame, groups: DataFrame) -> DataFrame:
+    g = groups.withColumnsRenamed({"lang": "g_lang", "source": "g_source"})
+    return df.join(g, df["lang"].eqNullSafe(g["g_lang"]) & df["source"].eqNullSafe(g["g_source"])).drop("g_lang", "g_source")
 
 
 def _quantile_bins(binned: DataFrame, keys: list[str], share: float) -> DataFrame:
@@ -141,33 +166,33 @@ def _inverse(moments: pa.Array) -> pa.Array:
 
 
 def robust_estimates(vectors: DataFrame) -> DataFrame:
-    """lang, source, centre and inverse (of the covariance) for each group of ``vectors`` (lang, source, x)."""
+    """group, centre and inverse (of the covariance) for each group of ``vectors`` (group, x)."""
     size, steps = len(SPREADS), 256
-    places = vectors.select("lang", "source", F.posexplode("x").alias("i", "value"))
-    medians = _quantile_bins(places.withColumn("bin", F.floor(F.col("value") * steps)), ["lang", "source", "i"], 0.5)
+    places = vectors.select("group", F.posexplode("x").alias("i", "value"))
+    medians = _quantile_bins(places.withColumn("bin", F.floor(F.col("value") * steps)), ["group", "i"], 0.5)
     flat = F.array(*[F.lit(1 / SPREADS[i] ** 2 if i == j else 0.0) for i in range(size) for j in range(size)])
-    model = (medians.filter(F.col("n") >= MIN_GROUP).groupBy("lang", "source")
+    model = (medians.groupBy("group")
              .agg(F.array(*[F.max(F.when(F.col("i") == i, F.col("bin") / steps)) for i in range(size)]).alias("centre"))
              .withColumn("inverse", flat))
     for step in range(STEPS):
         model = staged(model, f"estimate-{step}")
-        far = (_grouped(vectors, model)
-               .select("lang", "source", "x", _distance(F.col("x"), F.col("centre"), F.col("inverse")).alias("d"))
+        far = (vectors.join(model, "group")
+               .select("group", "x", _distance(F.col("x"), F.col("centre"), F.col("inverse")).alias("d"))
                .withColumn("bin", F.floor(F.log(F.col("d") + 1e-6) * 64)))
-        limit = staged(_quantile_bins(far, ["lang", "source"], CORE).select("lang", "source", F.col("bin").alias("core")), "core")
-        near = _grouped(far, limit).filter(F.col("bin") <= F.col("core"))
+        limit = staged(_quantile_bins(far, ["group"], CORE).select("group", F.col("bin").alias("core")), "core")
+        near = far.join(limit, "group").filter(F.col("bin") <= F.col("core"))
         x = [F.get("x", i) for i in range(size)]
-        model = (near.groupBy("lang", "source")
+        model = (near.groupBy("group")
                  .agg(F.array(*[F.avg(v) for v in x], *[F.avg(v * w) for v in x for w in x]).alias("moments"))
-                 .select("lang", "source", F.slice("moments", 1, size).alias("centre"), _inverse("moments").alias("inverse")))
+                 .select("group", F.slice("moments", 1, size).alias("centre"), _inverse("moments").alias("inverse")))
     return staged(model, "estimates")
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
     """doc_id, STATISTICS, base_failed, distance and kept of every row of ``docs``.
 
-    ``distance`` is the squared Mahalanobis distance, null in groups too small
-    for an estimate. A null text has no words and fails; null languages and
+    ``distance`` is the squared Mahalanobis distance, null only if no document
+    at all passes the fixed limits. A null text has no words and fails; null languages and
     sources are groups of their own. Repeated rows are judged alike.
     """
     counted = docs.select("doc_id", "lang", "source", statistics_column(F.col("text")).alias("counts"))
@@ -176,9 +201,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     judged = counted.withColumn("base_failed", failed).withColumn("x", vector())
-    model = (robust_estimates(judged.filter("NOT base_failed"))
-             .withColumnsRenamed({"lang": "m_lang", "source": "m_source"}))
-    met = judged.join(model, judged["lang"].eqNullSafe(model["m_lang"]) & judged["source"].eqNullSafe(model["m_source"]), "left")
+    judged = _with_groups(judged, staged(judging_groups(judged), "groups"))
+    model = robust_estimates(judged.filter("NOT base_failed").select(F.explode("helps").alias("group"), "x"))
+    met = judged.join(model, judged["judge"] == model["group"], "left")
     distance = _distance(F.col("x"), F.col("centre"), F.col("inverse"))
     return (met.withColumn("distance", distance)
             .select("doc_id", *STATISTICS, "base_failed", "distance",
