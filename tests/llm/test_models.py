@@ -113,6 +113,26 @@ def test_symbol_spam_is_an_outlier(spark):
     assert [r.doc_id for r in found.filter("NOT kept").collect()] == [200]
 
 
+def test_each_statistic_alone_can_reject(spark):
+    rng = random.Random(8)
+
+    def words(n):
+        return [f"word{rng.randrange(100, 1000)}" for _ in range(n)]
+
+    passage = words(19)
+    odd = {  # made-up texts, each unusual in one way and within the fixed limits
+        "length": " ".join(words(40_000)),
+        "word length": " ".join(a + b for a, b in zip(words(150), words(150))),
+        "symbols": " ".join(w + "|" * (k % 10 < 3) for k, w in enumerate(words(150))),
+        "lines": "\n".join(" ".join(words(3)) + "\ngo" for _ in range(40)),
+        "passages": " ".join(passage + words(154) + passage),
+    }
+    texts = [" ".join(words(rng.randrange(40, 300))) for _ in range(200)] + list(odd.values())
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    found = quality_rules.judge_quality(docs).filter("NOT kept").collect()
+    assert sorted(r.doc_id for r in found) == [200, 201, 202, 203, 204] and not any(r.base_failed for r in found)
+
+
 def test_outliers_of_small_sources_are_found(spark):
     rng = random.Random(6)
     rows = []

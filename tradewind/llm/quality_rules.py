@@ -36,14 +36,16 @@ CORE = 0.75
 STEPS = 4
 # A language and source, or a language, with fewer documents is judged by the next wider group.
 MIN_GROUP = 50
-# Smallest standard deviation of each transformed statistic, in the order of
-# ``vector``: a statistic that hardly varies in a group must not reject a
-# document for a harmless difference.
-SPREADS = [1.5, 0.15, 0.15, 0.15, 0.15]
 # The covariance of the nearest 75 % of five-dimensional normal data times this is that of all.
 CONSISTENCY = 1.41
 # Squared distance beyond which a document is rejected: one in 10**7 of five-dimensional normal data.
 CUTOFF = 41.0
+# Where a statistic hardly varies in a group, a document is rejected for it alone from this gap on,
+# in the order of ``vector``: 50 times the usual length, words 1.7 times as long, and from none in the
+# group, a symbol in every 5 words, a repeated line in every 10 and 18 % of words in repeated passages.
+GAPS = [np.log(50), np.log(1.7), np.sqrt(0.2), np.sqrt(0.1), np.sqrt(0.18)]
+# The standard deviations that make it so. A group's own count where they are larger.
+SPREADS = [float(gap / np.sqrt(CUTOFF)) for gap in GAPS]
 _SYMBOLS = np.zeros(256, dtype=bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 _LINE_CODES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
@@ -156,12 +158,14 @@ def _distance(x: Column, centre: Column, inverse: Column) -> Column:
 
 @F.arrow_udf(T.ArrayType(T.DoubleType()))
 def _inverse(moments: pa.Array) -> pa.Array:
-    """The inverse covariance from means and mean products, with no spread below SPREADS."""
+    """The inverse covariance from means and mean products, with no spread below SPREADS in any direction."""
     size = len(SPREADS)
     m = moments.flatten().to_numpy(zero_copy_only=False).reshape(len(moments), size + size * size)
     mean = m[:, :size]
     covariance = (m[:, size:].reshape(-1, size, size) - mean[:, :, None] * mean[:, None, :]) * CONSISTENCY
-    inverse = np.linalg.inv(covariance + np.diag(np.square(SPREADS)))
+    scale = np.outer(SPREADS, SPREADS)
+    variances, axes = np.linalg.eigh(covariance / scale)
+    inverse = (axes / np.maximum(variances, 1)[:, None, :]) @ axes.transpose(0, 2, 1) / scale
     return pa.ListArray.from_arrays(np.arange(len(m) + 1, dtype=np.int32) * size * size, inverse.ravel())
 
 
