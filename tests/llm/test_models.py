@@ -161,3 +161,13 @@ def test_blocks_of_untidy_html():
     page = "<nav>a</nav><p>one &amp;amp; <b>t</b>wo<br>x<p>y<script>var t='</p>'</script><!-- c --></div> z<title"
     assert [b.text for b in html_blocks.text_blocks(page)] == ["a", "one &amp; two x", "y", "z<title"]
     assert html_blocks.text_blocks("") == []
+
+
+def test_page_text_follows_a_head_or_picture_without_end_tag():
+    def texts(page):
+        return [(b.text, b.path) for b in html_blocks.text_blocks(page)]
+
+    assert texts("<head><meta charset=utf-8><title>t <b></title><style>s</style><p>one") == [("one", ("p",))]
+    assert texts("<html><head><title>t</title><body><p>one") == [("one", ("html", "body", "p"))]
+    assert texts("<head><title>t</head><body>one") == [("one", ("body",))]
+    assert texts("<head><title>t</title></head>one<svg class='i'/> two<svg><text>no</text></svg>") == [("one two", ())]

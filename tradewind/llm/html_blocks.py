@@ -9,14 +9,17 @@ from dataclasses import dataclass
 # Elements that run inside a line; every other tag ends a block.
 INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q
     rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
-# Elements whose content is no text of the page.
-HIDDEN = ["script", "style", "noscript", "template", "head", "textarea", "select", "svg", "iframe", "object"]
+# Elements whose content is no text of the page. A title is hidden too, but one left open ends at the next tag.
+HIDDEN = ["script", "style", "noscript", "template", "textarea", "select", "svg", "iframe", "object"]
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# The end tag of a head is optional. All that can stand in one is hidden or void, so other text is the
+# page's, and a head counts as no element around it.
+UNMARKED = {"head"}
 # An element of a key closes an open one of its values.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<hidden>" + "|".join(HIDDEN) + r")\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<title\b[^>]*>(?:(?:[^<]|<(?!title\b))*?</title\s*>|[^<]*)|<(?P<hidden>" + "|".join(HIDDEN) + r")\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -78,7 +81,7 @@ def text_blocks(page: str) -> list[Block]:
         links = 0
         if token["end"]:
             close({tag})
-        elif tag not in VOID:
+        elif tag not in VOID and tag not in UNMARKED:
             if tag in CLOSES:
                 close(CLOSES[tag])
             names = [w for m in _NAMES.findall(token["attributes"]) for w in re.split(r"[\s_-]+", "".join(m).lower()) if w]
