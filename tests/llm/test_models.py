@@ -104,6 +104,19 @@ def test_held_out_languages_are_predicted(spark, data_dir):
     assert np.mean([r.lang == r.lang_pred for r in rows]) > 0.97
 
 
+def test_languages_of_long_texts_only_are_learned(spark):
+    rng = random.Random(5)
+
+    def text(letters, n):  # invented languages, told apart by their letters
+        return " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(n))
+
+    rows = [(i, text("abcdef", 300), "short") for i in range(20)] + [(i, text("uvwxyz", 5000), "long") for i in range(20, 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trees = language_id.fit_languages(docs)
+    assert trees.languages == ["long", "short"]
+    assert language_id.identify(docs, trees).filter("lang <> lang_pred").count() == 0
+
+
 def test_symbol_spam_is_an_outlier(spark):
     rng = random.Random(2)
     clean = [" ".join(f"word{rng.randrange(900)}" for _ in range(rng.randrange(40, 300))) for _ in range(200)]

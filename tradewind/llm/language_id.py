@@ -23,8 +23,8 @@ from pyspark.sql.window import Window
 from tradewind.llm.staging import read
 from tradewind.llm.words import text_slices
 
-# The training sample: at most this many labelled texts for each language, each
-# of at most this many characters. The model is fitted on them whole.
+# The training sample: at most this many labelled texts for each language. Those of at most this many
+# characters come first; of longer ones, as many characters from the middle fill what is left.
 TEXTS_PER_LANGUAGE = 300
 LONGEST_TRAINING_TEXT = 20_000
 MAX_ORDER = 4
@@ -122,10 +122,13 @@ def is_held_out(doc_id: Column) -> Column:
 
 def fit_languages(docs: DataFrame) -> ContextTrees | None:
     """Trees from a bounded sample of the labelled texts outside the held-out ones; None without any."""
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    order = [F.col("long"), F.xxhash64("doc_id"), F.col("doc_id")]
+    size = F.length("text")
+    middle = F.substring("text", F.floor((size - LONGEST_TRAINING_TEXT) / 2).cast("int") + 1, F.lit(LONGEST_TRAINING_TEXT))
     sample = (docs.select("doc_id", "text", "lang")
               .filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out(F.col("doc_id")))
-              .filter(F.length("text") <= LONGEST_TRAINING_TEXT)
+              .withColumn("long", size > LONGEST_TRAINING_TEXT)
+              .withColumn("text", F.when(F.col("long"), middle).otherwise(F.col("text")))
               .withColumn("share", F.spark_partition_id() % SAMPLE_SHARES)
               .withColumn("place", F.row_number().over(Window.partitionBy("lang", "share").orderBy(*order)))
               .filter(F.col("place") <= TEXTS_PER_LANGUAGE)
