@@ -33,7 +33,7 @@ from tradewind.llm.words import mix
 NEIGHBOURS = 5
 TABLES = 2
 # Standard deviations by which a neighbour's lean towards its cell's axis may fall short. One table misses
-# a neighbour among evenly spread vectors with a chance of one in seven, both with one in fifty.
+# a neighbour among evenly spread vectors with a chance of at most one in seven, both with one in fifty.
 MARGIN = 1.1
 # Vectors in a block.
 BLOCK_ROWS = 512
@@ -72,10 +72,14 @@ def unit_vectors(vectors: pa.Array) -> np.ndarray:
 
 def least_leaning(rows: int, dims: int, k: int) -> float:
     """Least leaning towards the axis of a cell that a query looks into."""
-    normal = NormalDist()
-    near = min(max(normal.inv_cdf(1 - k / max(rows, 2 * k)) / math.sqrt(dims), 0.0), 1.0)
-    axis = normal.inv_cdf(1 - 1 / (4 * dims)) / math.sqrt(dims)
-    return near * axis - MARGIN * math.sqrt((1 - near * near) / dims)
+
+    def cosine(chance: float) -> float:
+        """What an evenly spread vector's cosine with another exceeds with this chance, or a little less."""
+        deviations = NormalDist().inv_cdf(1 - chance)
+        return deviations / math.sqrt(max(dims - 1, 1) + deviations * deviations)
+
+    near = cosine(k / max(rows, 2 * k))
+    return near * cosine(1 / (4 * dims)) - MARGIN * math.sqrt((1 - near * near) / dims)
 
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
