@@ -95,10 +95,11 @@ def test_verdicts_use_the_polls_own_day(spark, data_dir):
 
 def test_elements_are_parsed_one_by_one_and_trailing_text_is_bad_json(spark):
     order = '{"order_id": 7, "price": 2.5}'  # made up for the test
-    bodies = [f"[1, {order}]", f"[{order}] x", "[]]", "[]", "{}}", '[],"b":1', "{}"]
+    bodies = [f"[1, {order}]", f"[{order}] x", "[]]", "[]", "{}}", '[],"b":1', "{}", "null", "['a']", '["a\nb"]', " ", "[1, 2",
+              '[{"order_id": 8, "order_id": 9, "price": 1}]', "1],[2", "[NaN]"]
     polls = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "poll_id long, body string").selectExpr(
         "poll_id", "1L AS region_id", "2L AS type_id", "timestamp '2025-01-01' AS polled_at", "200 AS status", "body")
     orders, rejected = split_polls(polls)
-    assert [(r.poll_id, r.order_id) for r in orders.collect()] == [(0, 7)]
+    assert [(r.poll_id, r.order_id) for r in orders.orderBy("poll_id").collect()] == [(0, 7), (12, 9)]
     assert {r.poll_id: r.reason for r in rejected.collect()} == {
-        1: "bad_json", 2: "bad_json", 4: "bad_json", 5: "bad_json", 6: "wrong_shape"}
+        **dict.fromkeys([1, 2, 4, 5, 8, 9, 10, 11, 13, 14], "bad_json"), 6: "wrong_shape", 7: "wrong_shape"}

@@ -25,6 +25,19 @@ def test_watchlist_is_written_once_per_size(spark, data_dir, scratch_dir):
         first).count() == 0
 
 
+def test_watchlist_is_written_after_a_stopped_write(spark, data_dir, scratch_dir):
+    os.makedirs(f"{scratch_dir}/top_n=50/_temporary/0")
+    rows = market.watchlist_job(spark, os.path.join(data_dir, "sf0.001"), out=scratch_dir)
+    assert spark.read.json(f"{scratch_dir}/top_n=50").count() == rows.count()
+
+
+def test_daily_run_keeps_a_watchlist_for_each_day(spark, data_dir, scratch_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    for day in ("2025-01-30", "2025-01-31"):
+        alerting.daily_alert_run(spark, root, as_of=day, out=scratch_dir)
+        assert spark.read.json(f"{scratch_dir}/watchlist/as_of={day}/top_n=50").count() > 0
+
+
 def test_alert_outbox_rerun_adds_nothing(spark, data_dir, scratch_dir):
     root = os.path.join(data_dir, "sf0.001")
     first = {r.alert_id for r in alerting.alert_job(spark, root, out=scratch_dir).collect()}

@@ -14,15 +14,15 @@ KEY = ["region_id", "type_id"]
 def poll_health(polls: DataFrame) -> DataFrame:
     """Daily outcome counts, duplicates and late landings per region.
 
-    Delivered rows are counted per (poll_id, region, day) first, so copies of
-    one poll are collapsed by a partial aggregate before anything else.
+    Each delivered row is judged where it lies, and its body goes no further.
+    Rows are then counted per (poll_id, region, day), so copies of one poll
+    are collapsed by a partial aggregate.
     """
-    per_poll = (polls.withColumn("poll_date", F.to_date("polled_at"))
-                .groupBy("region_id", "poll_date", "poll_id")
-                .agg(F.count(F.lit(1)).alias("copies"),
-                     F.first("status").alias("status"), F.first("body").alias("body"),
-                     F.first("landed_at").alias("landed_at"), F.first("polled_at").alias("polled_at")))
-    tagged = per_poll.withColumn("outcome", pl.poll_outcome())
+    judged = polls.select("region_id", F.to_date("polled_at").alias("poll_date"), "poll_id", "landed_at", "polled_at",
+                          pl.poll_outcome().alias("outcome"))
+    tagged = (judged.groupBy("region_id", "poll_date", "poll_id")
+              .agg(F.count(F.lit(1)).alias("copies"), F.first("outcome").alias("outcome"),
+                   F.first("landed_at").alias("landed_at"), F.first("polled_at").alias("polled_at")))
     late = F.col("landed_at") > F.col("polled_at") + F.expr("INTERVAL 1 HOUR")
 
     def n(o):

@@ -220,7 +220,7 @@ def daily_alert_run(spark: SparkSession, root: str, as_of=None, top_n: int = set
     history_rows = tables.price_history(spark, root)
 
     watched = pricing.watched_with_quotes(orders, as_of, top_n)
-    market.write_watchlist(watched, f"{out}/watchlist", top_n)
+    market.write_watchlist(watched, f"{out}/watchlist/as_of={as_of}", top_n)
 
     hist.merge_into_archive(history_rows, f"{out}/history/archive")
 

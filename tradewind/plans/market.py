@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradewind import settings
+from tradewind.operators import hauls
 from tradewind.operators import orders as ops
 from tradewind.operators import watchlist as wl
 from tradewind.operators.baselines import trailing_baseline
@@ -102,8 +103,7 @@ def write_watchlist(watched: DataFrame, out: str, top_n: int) -> bool:
     The watchlist holds at most top_n rows per region, so one file suffices.
     Returns True when this call wrote it.
     """
-    return write_json_once(watched.select("region_id", "type_id", "total_volume", "rank").coalesce(1),
-                           f"{out}/top_n={top_n}")
+    return write_json_once(watched.select("region_id", "type_id", "total_volume", "rank"), f"{out}/top_n={top_n}")
 
 
 def scoped_orders(spark: SparkSession, root: str, region_ids=(41000001, 41000003),
@@ -155,6 +155,11 @@ def market_depth(spark: SparkSession, root: str, band_percent: float = 5.0) -> D
     return ops.market_depth(ops.dedup_orders(tables.market_orders(spark, root)), band_percent)
 
 
+def haul_profit_job(spark: SparkSession, root: str) -> DataFrame:
+    """What can be bought in one region and sold at once in another, over the whole current book."""
+    return hauls.haul_profit(ops.dedup_orders(tables.market_orders(spark, root)))
+
+
 def price_outlier_orders(spark: SparkSession, root: str, as_of=None, low: float = 0.5,
                          high: float = 2.0) -> DataFrame:
     """In-stock sell orders priced far from their item's trailing baseline."""
@@ -195,3 +200,18 @@ SELECT o.order_id, o.region_id, o.type_id, o.price, b.avg_price, o.price / b.avg
 FROM market_orders o JOIN b USING (region_id, type_id)
 WHERE NOT o.is_buy_order AND o.volume_remain > 0 AND o.price IS NOT NULL AND b.avg_price IS NOT NULL
   AND (o.price / b.avg_price < 0.5 OR o.price / b.avg_price > 2.0)"""
+
+# Orders of the two regions are matched where their ranges of units overlap.
+HAUL_PROFIT_SQL = f"""
+WITH live AS (SELECT * FROM {_CURRENT_ORDERS} WHERE volume_remain > 0 AND price > 0 AND isfinite(price)),
+a AS (SELECT type_id, region_id, price, volume_remain AS n, SUM(volume_remain) OVER (
+        PARTITION BY type_id, region_id ORDER BY price, order_id) AS upto FROM live WHERE NOT is_buy_order),
+b AS (SELECT type_id, region_id, price, volume_remain AS n, SUM(volume_remain) OVER (
+        PARTITION BY type_id, region_id ORDER BY price DESC, order_id) AS upto FROM live WHERE is_buy_order),
+m AS (SELECT a.type_id, a.region_id AS from_region, b.region_id AS to_region, a.price AS ask, b.price AS bid,
+             least(a.upto, b.upto) - greatest(a.upto - a.n, b.upto - b.n) AS n
+      FROM a JOIN b ON a.type_id = b.type_id AND a.region_id <> b.region_id AND a.price < b.price
+                   AND a.upto - a.n < b.upto AND b.upto - b.n < a.upto)
+SELECT type_id, from_region, to_region, CAST(SUM(n) AS BIGINT) AS units, SUM(ask * n) AS cost, SUM(bid * n) AS revenue,
+       SUM(bid * n) - SUM(ask * n) AS profit
+FROM m GROUP BY type_id, from_region, to_region"""

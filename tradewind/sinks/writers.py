@@ -36,14 +36,18 @@ def balanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
 
 
 def write_json_once(df: DataFrame, path: str) -> bool:
-    """Write JSON lines unless output already exists at ``path``.
+    """Write a small result as one file of JSON lines unless ``path`` already holds it.
 
     Returns True when this call wrote. An existing output (for example a
-    watchlist written earlier for the same top_n) is left untouched.
+    watchlist written earlier for the same top_n) is left untouched. The file
+    appears under its name only when it is whole, so a folder without one is
+    what a stopped write left behind and is written again.
     """
-    existed = path_exists(df.sparkSession, path)
-    df.write.mode("ignore").json(path)
-    return not existed
+    spark = df.sparkSession
+    if path_exists(spark, path) and spark.read.schema(df.schema).json(path).inputFiles():
+        return False
+    df.coalesce(1).write.mode("append").json(path)
+    return True
 
 
 def new_version() -> str:
