@@ -9,7 +9,7 @@ from tradewind.sources import schemas
 
 def orders_frame(spark, rows):
     """rows: (region_id, type_id, order_id, issued, price, volume_remain, volume_total, is_buy_order)."""
-    full = [(oid, r, t, buy, issued, price, vr, vt, 1, 90, "region", 60003760, 30000142)
+    full = [(oid, r, t, buy, issued, price, vr, vt, 1, 90, "region", 7001, 501)
             for (r, t, oid, issued, price, vr, vt, buy) in rows]
     return spark.createDataFrame(full, schemas.MARKET_ORDERS)
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.compare import assert_same
-from tradewind.plans import alerting, approx, audience, history, lookup, market, polls, pricing
+from tradewind.plans import alerting, approx, audience, fetching, history, lookup, market, polls, pricing
 
 CASES = [
     (market.listed_volume, market.LISTED_VOLUME_SQL),
@@ -38,6 +38,9 @@ CASES = [
     (pricing.signal_backtest, pricing.SIGNAL_BACKTEST_SQL),
     (pricing.quote_staleness, pricing.QUOTE_STALENESS_SQL),
     (pricing.price_volatility, pricing.PRICE_VOLATILITY_SQL),
+    (pricing.signal_payoff_job, pricing.SIGNAL_PAYOFF_SQL),
+    (fetching.fetch_plan_job, fetching.FETCH_PLAN_SQL),
+    (market.haul_profit_job, market.HAUL_PROFIT_SQL),
     (history.history_archive_job, history.HISTORY_ARCHIVE_SQL),
     (history.traded_value_by_region_day, history.TRADED_VALUE_BY_REGION_DAY_SQL),
     (history.weekly_history_rollup, history.WEEKLY_HISTORY_ROLLUP_SQL),

@@ -6,12 +6,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradewind import settings
 from tradewind.functions.pricing import (GOOD, NO_BASELINE, NO_PRICE, NOT_GOOD, exact_mean_3, target_price,
                                          verdict)
 from tradewind.functions.timefmt import issued_instant
 from tradewind.operators import baselines as bl
+from tradewind.operators import forecasts as fc
+from tradewind.operators import history as hi
+from tradewind.operators import payoff
 from tradewind.operators import quotes as qt
 from tradewind.operators import signals as sg
 from tradewind.operators import watchlist as wl
@@ -19,11 +23,14 @@ from tradewind.operators.orders import in_stock, sell_orders
 from tradewind.plans.sizing import join_small, materialize
 from tradewind.plans.sqlparts import ELIGIBLE_SELLS_SQL, exact_mean_3_sql
 from tradewind.session import output_root, prepare
-from tradewind.sinks.writers import write_version
+from tradewind.sinks.writers import read_current, write_version
 from tradewind.sources import tables
 
 KEY = ["region_id", "type_id"]
 
+FORECASTS = T.StructType([
+    T.StructField("region_id", T.LongType()), T.StructField("type_id", T.LongType()), T.StructField("date", T.DateType()),
+    T.StructField("forecast_price", T.DoubleType()), T.StructField("as_of", T.DateType())])
 
 # ---------------------------------------------------------------- SQL restatements
 
@@ -544,3 +551,55 @@ def price_volatility(spark: SparkSession, root: str, as_of=None) -> DataFrame:
                  F.stddev_samp("average").alias("stddev_price"),
                  F.try_divide(F.stddev_samp("average"), F.avg("average")).alias("cv"),
                  F.min("average").alias("min_average"), F.max("average").alias("max_average")))
+
+
+def signal_payoff_job(spark: SparkSession, root: str, first_day=dt.date(2025, 1, 1), last_day=dt.date(2025, 1, 31),
+                      top_n: int = settings.DEFAULT_TOP_N, discount_percent: float = settings.DEFAULT_DISCOUNT_PERCENT,
+                      days: int = 7) -> DataFrame:
+    """Every past GOOD signal against the mean price traded in the ``days`` days after it."""
+    first_day, last_day = settings.as_date(first_day), settings.as_date(last_day)
+    good = (signal_backtest(spark, root, first_day, last_day, top_n, discount_percent)
+            .filter(F.col("status") == GOOD).select(*KEY, "as_of", "price"))
+    later = bl.history_in_range(tables.price_history(spark, root), first_day, last_day + dt.timedelta(days=days))
+    return payoff.later_prices(good, hi.latest_fetch(later), days)
+
+
+def price_forecast_job(spark: SparkSession, root: str, as_of=dt.date(2025, 1, 24), out: str | None = None) -> DataFrame:
+    """Daily average prices expected in the week after ``as_of``, for every region and item with history.
+
+    Writes the forecasts and, once prices of that week have landed, the median
+    errors of the forecast and of the trailing average (see
+    :func:`forecast_errors`). Returns the forecasts.
+    """
+    prepare(spark)
+    as_of = settings.as_date(as_of)
+    out = out or output_root(spark, root, "price_forecast")
+    history = tables.price_history(spark, root)
+    archive = hi.latest_fetch(history)
+    write_version(fc.forecast_prices(archive, as_of).withColumn("as_of", F.lit(as_of)), f"{out}/forecasts", ["as_of"],
+                  replaces={"as_of": as_of})
+    stored = read_current(spark, f"{out}/forecasts", FORECASTS, ["as_of"])
+    forecasts = stored.filter(F.col("as_of") == F.lit(as_of)).drop("as_of")
+    errors = forecast_errors(forecasts, archive, bl.trailing_baseline(history, as_of))
+    write_version(errors.withColumn("as_of", F.lit(as_of)), f"{out}/errors", ["as_of"], replaces={"as_of": as_of})
+    return forecasts
+
+
+def forecast_errors(forecasts: DataFrame, archive: DataFrame, baselines: DataFrame) -> DataFrame:
+    """One row: prices compared, and the median errors of the forecast and of the trailing average."""
+    met = (archive.filter("average > 0 AND average < double('infinity')").select(*KEY, "date", "average")
+           .join(forecasts, [*KEY, "date"])
+           .join(baselines.filter("avg_price IS NOT NULL").select(*KEY, "avg_price"), KEY))
+    return met.agg(F.count("*").alias("prices"), fc.median_error("forecast_price").alias("forecast_error"),
+                   fc.median_error("avg_price").alias("trailing_error"))
+
+
+SIGNAL_PAYOFF_SQL = f"""
+WITH h AS (SELECT * FROM price_history QUALIFY ROW_NUMBER() OVER (PARTITION BY region_id, type_id, date
+           ORDER BY fetched_at DESC, volume DESC, average DESC NULLS LAST, highest DESC) = 1),
+p AS (SELECT s.region_id, s.type_id, s.as_of, s.price, COUNT(h.average) AS later_days, {exact_mean_3_sql('h.average')} AS later_avg
+      FROM ({SIGNAL_BACKTEST_SQL}) s LEFT JOIN h ON h.region_id = s.region_id AND h.type_id = s.type_id
+           AND h.date > s.as_of AND h.date <= s.as_of + INTERVAL 7 DAY
+      WHERE s.status = 'GOOD' GROUP BY 1, 2, 3, 4)
+SELECT *, CASE WHEN price <> 0 THEN (later_avg - price) / price * 100 END AS payoff_pct, later_avg > price AS paid_off
+FROM p"""
