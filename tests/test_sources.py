@@ -19,7 +19,7 @@ def test_only_whole_book_files_give_orders(spark, scratch_dir):
     big = json.dumps([_order(i, i / 4, 2) for i in range(1, 400)])
     # Made-up files: whole ones in odd layouts, and ones that are cut off, followed by text or no array.
     files = {1: [json.dumps([_order(2**40, 12.5, 9), _order(2, 1, 5)], indent=2), "[]", "[null, 7]"],
-             2: [json.dumps([dict(reversed(_order(3, None, 9, issued="2025-02-30T00:00:00Z").items())), {}]), big[:9000], ""],
+             2: [json.dumps([dict(reversed(_order(3, None, 9, issued="2025-02-30T00:00:00Z").items())), {}]), big[:9000], " "],
              3: [big + "x", json.dumps(_order(4, 1.0, 1)), "[{'order_id': 5}]", big + big, "null"]}
     for region, texts in files.items():
         os.makedirs(f"{scratch_dir}/books/region_id={region}")

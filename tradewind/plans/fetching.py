@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradewind import settings
 from tradewind.functions.text import strip_space
 from tradewind.operators.watchlist import watchlist
-from tradewind.plans.polls import _OUTCOME_SQL
+from tradewind.plans.polls import OUTCOME_SQL
 from tradewind.plans.pricing import _watchlist_sql
 from tradewind.plans.sizing import join_small, materialize
 from tradewind.sources import polls as pl
@@ -20,7 +20,7 @@ KEY = ["region_id", "type_id"]
 
 FETCH_PLAN_SQL = f"""
 WITH w AS ({_watchlist_sql(settings.DEFAULT_TOP_N)}),
-p AS (SELECT region_id, type_id, MAX(polled_at) AS newest FROM (SELECT *, {_OUTCOME_SQL} AS outcome FROM order_polls)
+p AS (SELECT region_id, type_id, MAX(polled_at) AS newest FROM (SELECT *, {OUTCOME_SQL} AS outcome FROM order_polls)
       WHERE outcome IN ('ok', 'empty') GROUP BY 1, 2),
 h AS (SELECT region_id, type_id, MAX(fetched_at) AS newest FROM price_history GROUP BY 1, 2)
 SELECT 'orders' AS request, region_id, type_id, newest AS last_landed FROM w LEFT JOIN p USING (region_id, type_id)

@@ -10,7 +10,7 @@ from tradewind.sinks.writers import read_current, write_version
 from tradewind.sources import polls as pl
 from tradewind.sources import tables
 
-_OUTCOME_SQL = """CASE WHEN status <> 200 THEN 'http_error' WHEN body IS NULL THEN 'no_body'
+OUTCOME_SQL = """CASE WHEN status <> 200 THEN 'http_error' WHEN body IS NULL THEN 'no_body'
   WHEN NOT json_valid(body) OR trim(body) = '' THEN 'bad_json'
   WHEN json_type(body) <> 'ARRAY' THEN 'wrong_shape'
   WHEN json_array_length(body) = 0 THEN 'empty' ELSE 'ok' END"""
@@ -20,7 +20,7 @@ WITH d AS (SELECT poll_id, region_id, CAST(polled_at AS DATE) AS poll_date, COUN
                   any_value(status) AS status, any_value(body) AS body,
                   any_value(landed_at) AS landed_at, any_value(polled_at) AS polled_at
            FROM order_polls GROUP BY poll_id, region_id, CAST(polled_at AS DATE)),
-t AS (SELECT *, {_OUTCOME_SQL} AS outcome FROM d)
+t AS (SELECT *, {OUTCOME_SQL} AS outcome FROM d)
 SELECT region_id, poll_date, CAST(SUM(copies) AS BIGINT) AS rows, COUNT(*) AS polls,
        COUNT(*) FILTER (WHERE outcome = 'ok') AS ok, COUNT(*) FILTER (WHERE outcome = 'empty') AS empty,
        COUNT(*) FILTER (WHERE outcome = 'bad_json') AS bad_json,

@@ -31,7 +31,7 @@ def read_books(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
 
     Repeated orders stay repeated, in any split over files. ``issued`` becomes a
     timestamp, null unless well formed; absent fields are null. Elements that are
-    no objects are no orders.
+    no objects are no orders, and files without a byte are in neither result.
     """
     prepare(spark)
     schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("region_id", T.LongType())])

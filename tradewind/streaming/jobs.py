@@ -102,6 +102,18 @@ def deduped_polls(spark: SparkSession, root: str) -> DataFrame:
     return polls.mapInArrow(first_copies, polls.schema).dropDuplicates(["poll_id"])
 
 
+def landed_polls(spark: SparkSession, root: str) -> DataFrame:
+    """Stream of the landing table that :func:`stream_dedup_polls` keeps, brought up to date first.
+
+    All other poll streams read it, so repeated deliveries are dropped once and
+    poll ids are remembered in one place. One run at a time may bring it up to date.
+    """
+    out = output_root(spark, root, "stream_dedup_polls")
+    stream_dedup_polls(spark, root, out)
+    names = schemas.ORDER_POLLS.fieldNames()
+    return spark.readStream.schema(schemas.ORDER_POLLS).parquet(f"{out}/landing").select(*names)
+
+
 # ---------------------------------------------------------------- polls
 
 def stream_dedup_polls(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -125,7 +137,7 @@ def stream_poll_ingest(spark: SparkSession, root: str, out: str | None = None) -
         _batch_writer(orders_path, ("region_id",))(orders.select(*pl.POLL_ORDER_COLUMNS), batch_id)
         _batch_writer(rejects_path)(rejected, batch_id)
 
-    _run(deduped_polls(spark, root).writeStream.foreachBatch(_once(write)), f"{out}/checkpoint")
+    _run(landed_polls(spark, root).writeStream.foreachBatch(_once(write)), f"{out}/checkpoint")
     return _read_batches(spark, orders_path, pl.POLL_ORDERS, ("region_id",)).select(*pl.POLL_ORDER_COLUMNS)
 
 
@@ -136,11 +148,11 @@ def publish_inputs(spark: SparkSession, root: str, top_n: int = settings.DEFAULT
     and the baselines as history lands. Returns (watchlist table folder,
     baseline table folder).
     """
-    watch_out = f"{output_root(spark, root, 'poll_watchlists')}/top_n={settings.check_top_n(top_n)}"
+    watch_out = output_root(spark, root, "poll_watchlists")
     history_out = output_root(spark, root, "stream_history_baselines")
     stream_watchlist(spark, root, top_n, out=watch_out)
     stream_history_baselines(spark, root, out=history_out)
-    return f"{watch_out}/watchlist", f"{history_out}/baselines"
+    return f"{watch_out}/top_n={top_n}/watchlist", f"{history_out}/baselines"
 
 
 def _verdicts_of(batch: DataFrame, inputs: tuple[str, str], discount_percent: float) -> DataFrame:
@@ -176,6 +188,12 @@ STREAM_ALERTS = _schema(("alert_id", _STR), ("poll_id", _LONG), ("region_id", _L
 WATCHLIST = _schema(("region_id", _LONG), ("type_id", _LONG), ("total_volume", _LONG), ("rank", T.IntegerType()))
 BASELINES = _schema(("region_id", _LONG), ("type_id", _LONG), ("avg_price", _DOUBLE), ("traded_volume", _LONG),
                     ("history_rows", _LONG), ("as_of", T.DateType()))
+NEWEST_POLL = _schema(("polled_at", _TS), ("poll_id", _LONG), ("price", _DOUBLE))
+CHANGED_ITEMS = _schema(("region_id", _LONG), ("type_id", _LONG), ("total_volume", _LONG), ("newest", NEWEST_POLL))
+BOARD = _schema(("region_id", _LONG), ("type_id", _LONG), ("total_volume", _LONG), ("rank", T.IntegerType()),
+                ("poll_id", _LONG), ("polled_at", _TS), ("price", _DOUBLE), ("avg_price", _DOUBLE),
+                ("target_price", _DOUBLE), ("status", _STR))
+BOARD_COLUMNS = [c for c in BOARD.fieldNames() if c != "total_volume"]
 LATEST_BOOKS = _schema(("region_id", _LONG), ("type_id", _LONG), ("poll_id", _LONG), ("polled_at", _TS),
                        ("orders", _LONG), ("best_ask", _DOUBLE))
 SUBSCRIPTION_COPIES = _schema(("region_id", _LONG), ("subscriber_id", _STR), ("copies", _LONG))
@@ -189,7 +207,7 @@ def _verdict_table(spark: SparkSession, root: str, out: str, top_n: int, discoun
     def write(batch: DataFrame, batch_id: int) -> None:
         _batch_writer(path)(_verdicts_of(batch, inputs, discount_percent), batch_id)
 
-    _run(deduped_polls(spark, root).writeStream.foreachBatch(_once(write)), f"{out}/checkpoint")
+    _run(landed_polls(spark, root).writeStream.foreachBatch(_once(write)), f"{out}/checkpoint")
     return path
 
 
@@ -227,7 +245,7 @@ def stream_alert_counts(spark: SparkSession, root: str, top_n: int = settings.DE
                        F.count(F.when(F.col("status") == NO_PRICE, F.lit(1))).alias("no_price")))
         _batch_writer(path)(counts, batch_id)
 
-    _run(deduped_polls(spark, root).writeStream.foreachBatch(_once(write)), f"{out}/checkpoint")
+    _run(landed_polls(spark, root).writeStream.foreachBatch(_once(write)), f"{out}/checkpoint")
     parts = _read_batches(spark, path, HOURLY_COUNTS)
     return (parts.groupBy("region_id", "window_start")
             .agg(F.sum("judged").alias("judged"), F.sum("good").alias("good"), F.sum("no_price").alias("no_price")))
@@ -275,7 +293,7 @@ def stream_alert_job(spark: SparkSession, root: str, top_n: int = settings.DEFAU
             "email_address", "price", "target_price")
         _batch_writer(path)(alerts, batch_id)
 
-    _run(deduped_polls(spark, root).writeStream.foreachBatch(_once(write)), f"{out}/checkpoint")
+    _run(landed_polls(spark, root).writeStream.foreachBatch(_once(write)), f"{out}/checkpoint")
     return _read_batches(spark, path, STREAM_ALERTS)
 
 
@@ -288,7 +306,7 @@ def latest_book_per_key(spark: SparkSession, root: str, out: str | None = None)
     """
     _session_for_streams(spark)
     out = out or output_root(spark, root, "latest_book_per_key")
-    accepted = pl.classify(deduped_polls(spark, root)).filter(pl.is_accepted())
+    accepted = pl.classify(landed_polls(spark, root)).filter(pl.is_accepted())
     latest = vd.latest_books(accepted)
     path = f"{out}/books"
 
@@ -305,24 +323,70 @@ def stream_watchlist(spark: SparkSession, root: str, top_n: int = settings.DEFAU
                      out: str | None = None) -> DataFrame:
     """Keep each region's most-listed items current as order rows land.
 
-    Listed volume per key lives in the state store; after every micro-batch
-    the top items per region are ranked and the watchlist table replaced.
+    Listed volume per key lives in the state store. Volumes only grow, so an
+    item can enter the watchlist only in the micro-batch that changes it: each
+    one ranks the changed items with those stored under ``<out>/top_n=<N>``.
     """
     _session_for_streams(spark)
-    settings.check_top_n(top_n)
-    out = out or output_root(spark, root, "stream_watchlist")
+    out = f"{out or output_root(spark, root, 'stream_watchlist')}/top_n={settings.check_top_n(top_n)}"
     orders = tables.read_table_stream(spark, root, "market_orders")
     totals = (orders.filter(F.col("is_buy_order") == F.lit(False))
               .groupBy(*KEY).agg(F.sum("volume_total").alias("total_volume")))
     path = f"{out}/watchlist"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(rank_top_n(batch, "total_volume", top_n), path, [])
+    def write(changed: DataFrame, batch_id: int) -> None:
+        stored = read_current(changed.sparkSession, path, WATCHLIST, []).drop("rank")
+        write_version(rank_top_n(_replaced(stored, changed), "total_volume", top_n), path, [])
 
-    _run(totals.writeStream.outputMode("complete").foreachBatch(write), f"{out}/checkpoint")
+    _run(totals.writeStream.outputMode("update").foreachBatch(_once(write)), f"{out}/checkpoint")
     return read_current(spark, path, WATCHLIST, [])
 
 
+def _replaced(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """Stored rows with those of changed keys replaced."""
+    return stored.join(changed.select(*KEY), KEY, "left_anti").unionByName(changed)
+
+
+def stream_bargain_board(spark: SparkSession, root: str, top_n: int = settings.DEFAULT_TOP_N,
+                         discount_percent: float = settings.DEFAULT_DISCOUNT_PERCENT,
+                         out: str | None = None) -> DataFrame:
+    """Keep a board of every watched item with the verdict on its newest polled book.
+
+    Orders and polls are one stream with one state: each item's listed volume
+    and the quote of its newest poll, also while nobody watches the item. So an
+    item that joins the watchlist brings its earlier poll along. Listed volumes
+    only grow; each micro-batch therefore ranks just the items it changed with
+    those on the board, judges all of them by the history landed so far and
+    publishes the board anew.
+    """
+    _session_for_streams(spark)
+    out = f"{out or output_root(spark, root, 'stream_bargain_board')}/top_n={settings.check_top_n(top_n)}/{discount_percent}"
+    path, published = f"{out}/board", []
+    orders = (tables.read_table_stream(spark, root, "market_orders").filter(F.col("is_buy_order") == F.lit(False))
+              .select(*KEY, F.col("volume_total").alias("listed"), F.lit(None).cast(NEWEST_POLL).alias("newest")))
+    quote = vd.body_quote(pl.body_orders("body"), F.to_date("polled_at"))["price"]
+    polls = (pl.classify(landed_polls(spark, root)).filter(pl.is_accepted())
+             .select(*KEY, F.lit(None).cast("long").alias("listed"),
+                     F.struct("polled_at", "poll_id", quote.alias("price")).cast(NEWEST_POLL).alias("newest")))
+    state = (orders.unionByName(polls).groupBy(*KEY)
+             .agg(F.sum("listed").alias("total_volume"), F.max("newest").alias("newest")))
+    items = [*KEY, "total_volume", "poll_id", "polled_at", "price"]
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        s = changed.sparkSession
+        listed = changed.filter("total_volume IS NOT NULL").select(*KEY, "total_volume", "newest.*").select(*items)
+        board = _replaced(read_current(s, path, BOARD, []).select(*items), listed)
+        # At most top_n rows for each region.
+        ranked = materialize(rank_top_n(board, "total_volume", top_n))
+        write_version(vd.judge_newest(ranked, tables.price_history(s, root), discount_percent), path, [])
+        published.append(batch_id)
+
+    _run(state.writeStream.outputMode("update").foreachBatch(_once(publish)), f"{out}/checkpoint")
+    if not published:  # nothing landed but, perhaps, history
+        publish(spark.createDataFrame([], CHANGED_ITEMS), -1)
+    return read_current(spark, path, BOARD, []).select(*BOARD_COLUMNS)
+
+
 def stream_history_baselines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Maintain rolling baselines as history rows land, late rows included.
 
