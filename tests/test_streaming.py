@@ -9,10 +9,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from tests.compare import assert_same
 from tradewind.operators import subscriptions as sb
-from tradewind.operators.baselines import rolling_baseline
-from tradewind.operators.watchlist import watchlist
 from tradewind.plans import polls as batch_polls
+from tradewind.plans.market import WATCHLIST_SQL
+from tradewind.plans.pricing import ROLLING_BASELINE_SQL
 from tradewind.sources import polls as pl
 from tradewind.sources import tables
 from tradewind.streaming import jobs, verdicts
@@ -36,18 +37,37 @@ def test_poll_ingest_stream_equals_batch(spark, root, scratch_dir):
     assert jobs.stream_poll_ingest(spark, root, out=scratch_dir).count() == got.count()
 
 
-def test_signal_stream_equals_batch_verdicts(spark, root, scratch_dir):
-    got = jobs.stream_signal_job(spark, root, out=scratch_dir)
-    want = verdicts.judge_polls_from_tables(pl.distinct_polls(tables.order_polls(spark, root)),
-                                tables.market_orders(spark, root), tables.price_history(spark, root))
-    assert same(got, want.select(*got.columns))
+@pytest.mark.parametrize("job, sql", [
+    (jobs.stream_signal_job, verdicts.POLL_VERDICTS_SQL), (jobs.latest_book_per_key, verdicts.LATEST_BOOKS_SQL),
+    (jobs.stream_bargain_board, verdicts.BARGAIN_BOARD_SQL), (jobs.stream_watchlist, WATCHLIST_SQL),
+    (jobs.stream_history_baselines, ROLLING_BASELINE_SQL)])
+def test_streams_match_their_statements(spark, root, scratch_dir, job, sql):
+    assert_same(job(spark, root, out=scratch_dir), root, sql)
+
+
+def test_board_follows_orders_polls_and_history_as_they_land(spark, root, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    names = {"order_polls": "landed_at", "market_orders": "type_id", "price_history": "fetched_at"}
+    tables_in = {name: _split_landing(root, landing, name, [(key, "descending")]) for name, key in names.items()}
+
+    def board():
+        return jobs.stream_bargain_board(spark, landing, out=f"{scratch_dir}/out")
 
+    def land(name, part):
+        table, half = tables_in[name]
+        pq.write_table(table.slice(half), os.path.join(landing, f"{name}.parquet", f"part-{part}.parquet"))
 
-def test_watchlist_and_baseline_streams_equal_batch(spark, root, scratch_dir):
-    wl = jobs.stream_watchlist(spark, root, out=f"{scratch_dir}/w")
-    assert same(wl, watchlist(tables.market_orders(spark, root), 50))
-    bl = jobs.stream_history_baselines(spark, root, out=f"{scratch_dir}/b")
-    assert same(bl, rolling_baseline(tables.price_history(spark, root)))
+    first = {(r.region_id, r.type_id) for r in board().collect()}
+    land("order_polls", 1)
+    board()
+    land("market_orders", 1)  # items that join the watchlist now were polled before
+    joined = [r for r in board().collect() if (r.region_id, r.type_id) not in first]
+    assert any(r.poll_id for r in joined)
+    land("price_history", 1)
+    assert_same(board(), root, verdicts.BARGAIN_BOARD_SQL)
+    # A second delivery of polls changes nothing; neither does a run with nothing new.
+    land("order_polls", 2)
+    assert_same(board(), root, verdicts.BARGAIN_BOARD_SQL)
 
 
 def test_subscription_stream_equals_merge(spark, root, scratch_dir):
@@ -56,10 +76,7 @@ def test_subscription_stream_equals_merge(spark, root, scratch_dir):
     assert same(got, want.select(*got.columns))
 
 
-def test_latest_books_and_dedup(spark, root, scratch_dir):
-    books = jobs.latest_book_per_key(spark, root, out=f"{scratch_dir}/l")
-    polls = pl.classify(pl.distinct_polls(tables.order_polls(spark, root))).filter(pl.is_accepted())
-    assert same(books, verdicts.latest_books(polls).select(*books.columns))
+def test_polls_land_once(spark, root, scratch_dir):
     landed = jobs.stream_dedup_polls(spark, root, out=f"{scratch_dir}/d")
     assert landed.count() == tables.order_polls(spark, root).select("poll_id").distinct().count()
 

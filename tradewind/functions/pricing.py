@@ -29,10 +29,13 @@ def exact_sum(col: Column | str) -> Column:
 
 
 def mean_from_parts_3(total: Column | str, count: Column | str) -> Column:
-    """Round a mean kept as (exact sum, count) half-up to 3 decimals."""
+    """Round a mean kept as (exact sum, count) half-up to 3 decimals.
+
+    The casts leave the quotient enough digits to be rounded only once.
+    """
     t = F.col(total) if isinstance(total, str) else total
     n = F.col(count) if isinstance(count, str) else count
-    return F.when(n > 0, F.round(t / n.cast("decimal(20,0)"), 3).cast("double"))
+    return F.when(n > 0, F.round(t.cast("decimal(28,6)") / n.cast("decimal(10,0)"), 3).cast("double"))
 
 
 def target_price(avg_price: Column | str, discount_percent: Column | float) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.functions.timefmt import issued_day_range, issued_instant
+from tradewind.plans.sizing import materialize
 
 ORDER_COLUMNS = ["order_id", "region_id", "type_id", "is_buy_order", "issued", "price",
                  "volume_remain", "volume_total", "min_volume", "duration", "range",
@@ -100,11 +101,12 @@ def market_depth(current_orders: DataFrame, band_percent: float = 5.0) -> DataFr
     """Units and orders on sale within ``band_percent`` of the best ask.
 
     Input is one row per order (see :func:`dedup_orders`). The best ask per
-    key is a partial aggregate; orders are joined back to it on the key, a
-    join that adaptive execution splits when one item holds most orders.
+    key is a partial aggregate, stored before orders are joined back to it: the
+    join then has a shuffle of its own, which adaptive execution can split when
+    one item holds most orders.
     """
     live = sell_orders(in_stock(current_orders)).filter(F.col("price").isNotNull())
-    best = live.groupBy("region_id", "type_id").agg(F.min("price").alias("best_ask"))
+    best = materialize(live.groupBy("region_id", "type_id").agg(F.min("price").alias("best_ask")))
     near = (live.select("region_id", "type_id", "price", "volume_remain")
             .join(best, ["region_id", "type_id"])
             .filter(F.col("price") <= F.col("best_ask") * (1 + F.lit(band_percent) / 100)))
@@ -116,7 +118,7 @@ def market_depth(current_orders: DataFrame, band_percent: float = 5.0) -> DataFr
 def price_outliers(orders: DataFrame, baselines: DataFrame, low: float = 0.5, high: float = 2.0) -> DataFrame:
     """In-stock sell orders priced below ``low`` or above ``high`` times the baseline."""
     live = sell_orders(in_stock(orders)).filter(F.col("price").isNotNull())
-    base = baselines.filter(F.col("avg_price").isNotNull()).select("region_id", "type_id", "avg_price")
+    base = materialize(baselines.filter(F.col("avg_price").isNotNull()).select("region_id", "type_id", "avg_price"))
     ratio = F.try_divide(F.col("price"), F.col("avg_price"))
     return (live.join(base, ["region_id", "type_id"])
             .withColumn("ratio", ratio)

@@ -153,14 +153,14 @@ def subscriber_email_check(spark: SparkSession, root: str) -> DataFrame:
     """Normalized addresses, a well-formedness flag and how many subscribers share each.
 
     Sharing counts come from an aggregation joined back on the address, not a
-    window, so an address held by very many subscribers is counted with a
-    partial aggregate and its join is split by adaptive skew handling.
+    window. Counts are stored before the join: it then has a shuffle of its own,
+    which adaptive execution can split where very many subscribers share one.
     """
     people = tables.subscribers(spark, root).select(
         "subscriber_id", normalized_email("email_address").alias("email_normalized"))
     shared = (people.filter(F.col("email_normalized").isNotNull())
               .groupBy("email_normalized").agg(F.count(F.lit(1)).alias("shared_by")))
-    return (people.join(shared, "email_normalized", "left")
+    return (people.join(materialize(shared), "email_normalized", "left")
             .select("subscriber_id", "email_normalized",
                     email_well_formed("email_normalized").alias("well_formed"), "shared_by"))
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradewind import settings
 from tradewind.operators import history as hi
+from tradewind.plans.sizing import materialize
 from tradewind.session import output_root, prepare
 from tradewind.sinks.writers import read_current, rows_in_partitions_of, write_version
 from tradewind.sources import schemas, tables
@@ -44,26 +46,42 @@ SELECT region_id, type_id, traded_volume, CAST(rank AS INTEGER) AS rank FROM (
 WHERE rank <= 50"""
 
 
+# The archive is stored, and replaced, by region and calendar month.
+ARCHIVE_PARTS = ["region_id", "month"]
+
+
+def with_month(history: DataFrame) -> DataFrame:
+    return history.select(*hi.HISTORY_COLUMNS, F.date_format("date", "yyyyMM").alias("month"))
+
+
 def merge_into_archive(incoming: DataFrame, archive_path: str) -> DataFrame:
     """Merge landed history into the archive stored at ``archive_path``.
 
-    Only regions present in ``incoming`` are read and rewritten. Their current
-    rows and the new rows are reduced with :func:`latest_fetch`, and the
-    merged rows are written as a new version of each touched region: the
-    result is staged beside the stored files, and readers switch to it per
-    region once it is committed. Returns the archive rows of those regions.
+    Only months of regions that ``incoming`` has rows for are read and
+    rewritten. Their current rows and the new rows are reduced with
+    :func:`latest_fetch`, and the merged rows are written as a new version of
+    each: the result is staged beside the stored files, and readers switch to it
+    once it is committed. Returns the archive rows of the touched regions.
     """
     spark = incoming.sparkSession
-    stored = read_archive(spark, archive_path)
-    affected = rows_in_partitions_of(stored, incoming, "region_id").select(*hi.HISTORY_COLUMNS)
-    merged = hi.latest_fetch(affected.unionByName(incoming.select(*hi.HISTORY_COLUMNS)))
-    write_version(merged, archive_path, ["region_id"])
-    return rows_in_partitions_of(read_archive(spark, archive_path), incoming, "region_id")
+    incoming = with_month(incoming)
+    touched = materialize(incoming.select(*ARCHIVE_PARTS).distinct())
+    stored = _stored_archive(spark, archive_path)
+    for column in ARCHIVE_PARTS:
+        stored = rows_in_partitions_of(stored, touched, column)
+    affected = stored.join(touched, ARCHIVE_PARTS, "left_semi").select(*incoming.columns)
+    write_version(with_month(hi.latest_fetch(affected.unionByName(incoming))), archive_path, ARCHIVE_PARTS)
+    return rows_in_partitions_of(read_archive(spark, archive_path), touched, "region_id")
+
+
+def _stored_archive(spark: SparkSession, archive_path: str) -> DataFrame:
+    schema = T.StructType([*schemas.PRICE_HISTORY.fields, T.StructField("month", T.StringType())])
+    return read_current(spark, archive_path, schema, ARCHIVE_PARTS)
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """The current archive: one row per region, item and day."""
-    return read_current(spark, archive_path, schemas.PRICE_HISTORY, ["region_id"]).select(*hi.HISTORY_COLUMNS)
+    return _stored_archive(spark, archive_path).select(*hi.HISTORY_COLUMNS)
 
 
 def history_archive_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ _LOCAL_WORK_DIRS: dict[int, str] = {}
 # Version of the stored output layout. Default job outputs and stream
 # checkpoints live under it, so a release that changes what a job stores
 # starts fresh instead of resuming from another layout's checkpoints.
-OUTPUT_LAYOUT = "v6"
+OUTPUT_LAYOUT = "v7"
 
 
 def build_session(master: str | None = None, app_name: str = "tradewind",
@@ -44,6 +44,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Split a skewed join also where what follows it then needs a shuffle of its own.
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     # An object that repeats a field is still JSON; its last value counts.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark

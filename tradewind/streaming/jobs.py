@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradewind import settings
-from tradewind.functions.pricing import GOOD, NO_PRICE, exact_sum, mean_from_parts_3
+from tradewind.functions.pricing import GOOD, NO_PRICE, exact_sum
 from tradewind.functions.text import alert_id
 from tradewind.operators import subscriptions as sb
 from tradewind.operators.watchlist import rank_top_n
@@ -146,29 +146,30 @@ def publish_inputs(spark: SparkSession, root: str, top_n: int = settings.DEFAULT
 
     Both come from streams that keep them current, the watchlist as orders land
     and the baselines as history lands. Returns (watchlist table folder,
-    baseline table folder).
+    folder of the daily sums behind the baselines).
     """
     watch_out = output_root(spark, root, "poll_watchlists")
     history_out = output_root(spark, root, "stream_history_baselines")
     stream_watchlist(spark, root, top_n, out=watch_out)
     stream_history_baselines(spark, root, out=history_out)
-    return f"{watch_out}/top_n={top_n}/watchlist", f"{history_out}/baselines"
+    return f"{watch_out}/top_n={top_n}/watchlist", f"{history_out}/days"
 
 
 def _verdicts_of(batch: DataFrame, inputs: tuple[str, str], discount_percent: float) -> DataFrame:
     """Judge one micro-batch against the watchlist and baselines as stored now.
 
     Both are re-read for every micro-batch, so files published after the
-    stream started are used; baselines are read only for the batch's days.
+    stream started are used; history is read only for watched items and the
+    windows of the batch's days.
     """
     spark = batch.sparkSession
-    watchlist_path, baselines_path = inputs
+    watchlist_path, days_path = inputs
     watched = read_current(spark, watchlist_path, WATCHLIST, [])
-    days = batch.select(F.to_date("polled_at").alias("as_of"))
-    stored = read_current(spark, baselines_path, BASELINES, ["as_of"])
-    # The batch's baselines (its days only) are materialized first: the join
-    # then needs no pruning subquery that would parse the poll bodies again.
-    base = materialize(rows_in_partitions_of(stored, days, "as_of").select(*KEY, "as_of", "avg_price"))
+    days = materialize(batch.select(F.to_date("polled_at").alias("as_of")).distinct())
+    window = days.select(F.explode(F.sequence(F.date_sub("as_of", settings.LOOKBACK_DAYS), "as_of")).alias("date"))
+    sums = rows_in_partitions_of(read_current(spark, days_path, DAY_SUMS, ["date"]), window, "date")
+    # Materialized first: the join then needs no pruning subquery that would parse the poll bodies again.
+    base = materialize(vd.baselines_from_days(sums.join(watched.select(*KEY), KEY, "left_semi")))
     return vd.judge_polls(batch, watched, base, discount_percent)
 
 
@@ -186,8 +187,8 @@ STREAM_ALERTS = _schema(("alert_id", _STR), ("poll_id", _LONG), ("region_id", _L
                         ("polled_at", _TS), ("subscriber_id", _STR), ("copy", T.IntegerType()),
                         ("email_address", _STR), ("price", _DOUBLE), ("target_price", _DOUBLE))
 WATCHLIST = _schema(("region_id", _LONG), ("type_id", _LONG), ("total_volume", _LONG), ("rank", T.IntegerType()))
-BASELINES = _schema(("region_id", _LONG), ("type_id", _LONG), ("avg_price", _DOUBLE), ("traded_volume", _LONG),
-                    ("history_rows", _LONG), ("as_of", T.DateType()))
+DAY_SUMS = _schema(("region_id", _LONG), ("type_id", _LONG), ("avg_sum", T.DecimalType(34, 6)), ("avg_n", _LONG),
+                   ("volume", _LONG), ("rows", _LONG), ("date", T.DateType()))
 NEWEST_POLL = _schema(("polled_at", _TS), ("poll_id", _LONG), ("price", _DOUBLE))
 CHANGED_ITEMS = _schema(("region_id", _LONG), ("type_id", _LONG), ("total_volume", _LONG), ("newest", NEWEST_POLL))
 BOARD = _schema(("region_id", _LONG), ("type_id", _LONG), ("total_volume", _LONG), ("rank", T.IntegerType()),
@@ -338,12 +339,13 @@ def stream_watchlist(spark: SparkSession, root: str, top_n: int = settings.DEFAU
         stored = read_current(changed.sparkSession, path, WATCHLIST, []).drop("rank")
         write_version(rank_top_n(_replaced(stored, changed), "total_volume", top_n), path, [])
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(_once(write)), f"{out}/checkpoint")
+    _run(totals.writeStream.outputMode("update").foreachBatch(write), f"{out}/checkpoint")
     return read_current(spark, path, WATCHLIST, [])
 
 
 def _replaced(stored: DataFrame, changed: DataFrame) -> DataFrame:
     """Stored rows with those of changed keys replaced."""
+    changed = materialize(changed)
     return stored.join(changed.select(*KEY), KEY, "left_anti").unionByName(changed)
 
 
@@ -381,7 +383,7 @@ def stream_bargain_board(spark: SparkSession, root: str, top_n: int = settings.D
         write_version(vd.judge_newest(ranked, tables.price_history(s, root), discount_percent), path, [])
         published.append(batch_id)
 
-    _run(state.writeStream.outputMode("update").foreachBatch(_once(publish)), f"{out}/checkpoint")
+    _run(state.writeStream.outputMode("update").foreachBatch(publish), f"{out}/checkpoint")
     if not published:  # nothing landed but, perhaps, history
         publish(spark.createDataFrame([], CHANGED_ITEMS), -1)
     return read_current(spark, path, BOARD, []).select(*BOARD_COLUMNS)
@@ -390,35 +392,27 @@ def stream_bargain_board(spark: SparkSession, root: str, top_n: int = settings.D
 def stream_history_baselines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Maintain rolling baselines as history rows land, late rows included.
 
-    Every landed row is counted into the 8 windows that contain its date by
-    a stateful aggregation; changed (key, day) baselines are merged into a
-    baseline table partitioned by day, which batch jobs can read.
+    The state and the published table hold one entry for each item and day: the
+    parts its average is made of. The baseline of any day is put together from
+    the entries of its window when it is read, so a late row changes one entry
+    and not the eight windows it lies in. Returns the baselines of all days.
     """
     _session_for_streams(spark)
     out = out or output_root(spark, root, "stream_history_baselines")
-    rows = tables.read_table_stream(spark, root, "price_history")
-    spread = rows.withColumn("as_of", F.explode(F.sequence(
-        F.col("date"), F.date_add("date", settings.LOOKBACK_DAYS))))
-    agg = (spread.groupBy(*KEY, "as_of")
-           .agg(exact_sum("average").alias("avg_sum"), F.count("average").alias("avg_n"),
-                F.sum("volume").alias("traded_volume"), F.count(F.lit(1)).alias("history_rows")))
-    path = f"{out}/baselines"
-    cols = [*KEY, "as_of", "avg_price", "traded_volume", "history_rows"]
+    sums = (tables.read_table_stream(spark, root, "price_history").groupBy(*KEY, "date")
+            .agg(exact_sum("average").alias("avg_sum"), F.count("average").alias("avg_n"),
+                 F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("rows")))
+    path, names = f"{out}/days", DAY_SUMS.fieldNames()
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*KEY, "as_of", mean_from_parts_3("avg_sum", "avg_n").alias("avg_price"),
-                               "traded_volume", "history_rows")
-        s = batch.sparkSession
-        if not path_exists(s, path):
-            write_version(changed.select(*cols), path, ["as_of"])
-            return
-        stored = read_current(s, path, BASELINES, ["as_of"])
-        keep = (rows_in_partitions_of(stored, changed, "as_of")
-                .join(changed.select(*KEY, "as_of"), [*KEY, "as_of"], "left_anti"))
-        write_version(keep.select(*cols).unionByName(changed.select(*cols)), path, ["as_of"])
-
-    _run(agg.writeStream.outputMode("update").foreachBatch(_once(write)), f"{out}/checkpoint")
-    return read_current(spark, path, BASELINES, ["as_of"]).select(*cols)
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed = materialize(changed)
+        stored = read_current(changed.sparkSession, path, DAY_SUMS, ["date"])
+        keep = (rows_in_partitions_of(stored, changed, "date")
+                .join(changed.select(*KEY, "date"), [*KEY, "date"], "left_anti"))
+        write_version(keep.select(*names).unionByName(changed.select(*names)), path, ["date"])
+
+    _run(sums.writeStream.outputMode("update").foreachBatch(write), f"{out}/checkpoint")
+    return vd.baselines_from_days(read_current(spark, path, DAY_SUMS, ["date"]))
 
 
 # Subscription pairs are spread over this many hash buckets, so a micro-batch
