@@ -5,13 +5,15 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import tiktoken
 
 import corpus_pipeline
-from tradewind.llm import block_labeller, byte_bpe, html_blocks, language_id, near_dedup, page_layouts, quality_rules
+from tradewind.llm import block_labeller, byte_bpe, html_blocks, language_id, main_text, near_dedup, page_layouts, quality_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -176,6 +178,53 @@ def test_blocks_of_untidy_html():
     assert html_blocks.text_blocks("") == []
 
 
+def test_odd_tags_lose_no_text_and_leave_no_markup():
+    pages = {"<p>a</p><select-menu>x</select-menu><p>rest</p>": ["a", "x", "rest"], "<p>a<select>x<p>rest": ["a", "x", "rest"],
+             '<p title="5" tall">two</p>': ["two"], '<p a=">">x</p>': ["x"], "<script>a<p>b": [], "a < b > c": ["a < b > c"],
+             "<p>it's <b>x</b> 'y'</p>": ["it's x 'y'"], "<title>t<p>z": ["z"], "<SELECT>x</Select >y": ["y"]}
+    assert {page: [b.text for b in html_blocks.text_blocks(page)] for page in pages} == pages
+
+
+@pytest.mark.parametrize("part", ["a<b ", '<a b=">" ', "<div>x", "<select>", "</p><div>", "<title>", "<svg>"])
+def test_long_broken_pages_take_seconds(part):
+    start = time.monotonic()
+    html_blocks.text_blocks(part * (1_000_000 // len(part)) + ">")
+    assert time.monotonic() - start < 20
+
+
+def test_landed_pages_give_their_article_element(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    article = re.compile(r"<article\b[^>]*>(.*?)</article>", re.DOTALL)
+    want = {}
+    for r in spark.read.parquet(f"{root}/pages.parquet").collect():
+        if r.html and (found := article.search(r.html)):
+            want[r.page_id] = "\n".join(b.text for b in html_blocks.text_blocks(found[1]))
+    got = {r.page_id: r.text for r in main_text.page_texts(spark, root).collect()}
+    assert len(want) > 50 and {i: got[i] for i in want} == want
+
+
+def test_pages_without_html_have_no_text(spark):
+    model = block_labeller.train(pages=300)
+    pages = spark.createDataFrame([(1, None, None, "clash"), (2, "u", "", "clash")], "page_id long, url string, html string, text string")
+    assert [tuple(r) for r in main_text.extract_main_text(pages, model).collect()] == [(1, None, "", 0), (2, "u", "", 0)]
+    assert main_text.extract_main_text(pages.filter("false"), model).count() == 0
+
+
+def test_texts_in_no_learned_language_score_low(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.1", "documents.parquet"))
+    trees = language_id.fit_languages(docs)
+    # Finnish, Polish and random letters, made up for the test.
+    foreign = ["Kaikki naapurit lähtivät aamulla järvelle kalaan ja palasivat vasta illalla kotiin.",
+               "Wszyscy sąsiedzi poszli rano nad jezioro łowić ryby i wrócili dopiero wieczorem.",
+               "".join(random.Random(2).choices("abcdefghijklmnopqrstuvwxyz   ", k=300))]
+    made_up = spark.createDataFrame([(i, t) for i, t in enumerate(foreign)], "doc_id long, text string")
+    assert all(r.score < corpus_pipeline.MIN_LANGUAGE_SCORE for r in language_id.identify(made_up, trees).collect())
+    held = docs.filter(language_id.is_held_out(docs.doc_id) & docs.lang.isNotNull())
+    rows = language_id.identify(held, trees).select("lang", "lang_pred", "score").collect()
+    assert np.mean([r.lang == r.lang_pred for r in rows]) > 0.97
+    assert np.mean([r.score >= corpus_pipeline.MIN_LANGUAGE_SCORE for r in rows]) > 0.99
+
+
 def test_page_text_follows_a_head_or_picture_without_end_tag():
     def texts(page):
         return [(b.text, b.path) for b in html_blocks.text_blocks(page)]

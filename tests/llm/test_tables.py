@@ -3,6 +3,7 @@
 import os
 
 import pytest
+import sentencepiece
 
 from tests.compare import assert_same
 from tradewind.llm import (byte_bpe, decontamination, language_id, line_dedup, near_dedup, quality_rules, sharding,
@@ -62,6 +63,8 @@ def test_odd_rows_have_defined_results(spark, odd, scratch_dir):
         slots.setdefault(r.shard, []).append(r.slot)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     texts = {i: t or "" for i, t in ODD}
+    pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL_FILE))
+    assert all(r.n_tokens == len(pieces.encode(texts[r.doc_id])) for r in run["tokens"])
     assert all(bytes(r.decoded).decode() == texts[r.doc_id] for r in run["ids"])
 
 
@@ -91,6 +94,15 @@ def test_shards_are_balanced_in_bytes(spark, data_dir):
     assert len(sizes) == 24 and max(map(sum, sizes.values())) - min(map(sum, sizes.values())) <= 2 * largest
 
 
+def test_document_token_counts_equal_the_library(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL_FILE))
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
+    counts = token_counts.document_token_counts(spark, root).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_tokens) for r in counts} == {
+        i: (len(t.encode()), len(pieces.encode(t))) for i, t in texts.items()}
+
+
 def test_cached_counts_are_read_again(spark, odd, scratch_dir):
     count = operators(spark, scratch_dir)["tokens"]
     first = sorted(count(odd).collect(), key=str)

@@ -31,6 +31,9 @@ MAX_ORDER = 4
 # A context seen less often than this in the whole sample is no node.
 MIN_CONTEXT = 100
 UNKNOWN = "und"
+# A text that takes this many times the bits per byte of its language's training texts has even odds of being in
+# none of the languages. Names, numbers and keys make short texts of a language up to four times as long.
+FOREIGN = 4.5
 # Input partitions are dealt to this many shares. The first texts of a language are found in each
 # share and then among these, so no task ranks candidates from the whole input.
 SAMPLE_SHARES = 1024
@@ -44,6 +47,7 @@ class ContextTrees:
     symbols: np.ndarray   # byte -> symbol
     deeper: np.ndarray    # (node, earlier symbol) -> node; nodes from len(bits) on go no deeper
     bits: np.ndarray      # (node, symbol, language) -> code length
+    typical: np.ndarray | None = None  # bits per byte of each language's training texts
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """Bits that each text takes in each language."""
@@ -112,7 +116,10 @@ def fit_trees(texts: dict[str, list[str]]) -> ContextTrees:
     ids = np.arange(len(table))[:, None]
     table = np.where(table >= 0, table, ids + len(table))
     stopped = np.broadcast_to(ids + len(table), table.shape)
-    return ContextTrees(languages, symbols, np.concatenate([table, stopped]), np.concatenate(bits))
+    trees = ContextTrees(languages, symbols, np.concatenate([table, stopped]), np.concatenate(bits))
+    own = [trees.code_lengths(pa.array(texts[k], pa.string()))[:, i].sum() for i, k in enumerate(languages)]
+    trees.typical = np.maximum(own, 1) / np.maximum([sum(len(t.encode()) for t in texts[k]) for k in languages], 1)
+    return trees
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -154,20 +161,25 @@ def code_length_column(text: Column, trees: ContextTrees) -> Column:
 def identify(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
     """All rows of ``docs`` with lang_pred and score (columns of these names are replaced).
 
-    ``score`` is the chance of the language among those learned. A text that is
-    null or has no letter, and every text without a trained model, is ``und``
-    with score 0. Only the text is read.
+    ``score`` is the chance of the language among those learned, times the
+    chance that the text is in any of them: it falls below one half for texts far
+    longer in code than the language's own. A text that is null or has no letter,
+    and every text without a trained model, is ``und`` with score 0. Only the text
+    is read.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]).alias("row")
     if trees is None:
         return docs.select(row).select("row.*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     lengths, least = F.col("lengths"), F.array_min("lengths")
-    best = F.element_at(F.array(*map(F.lit, trees.languages)), F.array_position(lengths, least).cast("int"))
+    place = F.array_position(lengths, least).cast("int")
+    best = F.element_at(F.array(*map(F.lit, trees.languages)), place)
+    usual = F.element_at(F.array(*map(F.lit, trees.typical.tolist())), place) * F.octet_length("row.text")
+    native = 1 / (1 + F.pow(least / (FOREIGN * usual), F.lit(4.0)))
     chance = 1 / F.aggregate(lengths, F.lit(0.0), lambda s, x: s + F.pow(F.lit(2.0), least - x))
     known = F.coalesce(F.col("row.text").rlike(r"\p{L}"), F.lit(False))
     return (docs.select(row, code_length_column(F.col("text"), trees).alias("lengths"))
             .select("row.*", F.when(known, best).otherwise(UNKNOWN).alias("lang_pred"),
-                    F.when(known, chance).otherwise(0.0).alias("score")))
+                    F.when(known, chance * native).otherwise(0.0).alias("score")))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

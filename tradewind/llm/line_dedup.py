@@ -105,8 +105,11 @@ def drop_common_lines(docs: DataFrame, runs: LineRuns) -> DataFrame:
     ``n_lines`` counts the lines before dropping. Columns of these names are
     replaced. A null text becomes an empty one, and rows without an id keep
     all their lines. Rows of one id are taken as copies of one document.
+
+    The common lines are stored before the join, whose shuffle can then be split
+    where one line is very common.
     """
-    dropped = (line_keys(docs, runs.min_chars).join(runs.common(), "line")
+    dropped = (line_keys(docs, runs.min_chars).join(staged(runs.common(), "common-lines"), "line")
                .filter(F.col("doc_id") < F.col("last_doc"))
                .groupBy(F.col("doc_id").alias("drop_id")).agg(F.collect_set("place").alias("places")))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm.staging import read
+from tradewind.llm.staging import read, staged
 from tradewind.session import work_dir
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -78,7 +78,8 @@ def count_tokens(docs: DataFrame, model: bytes, cache: str, limit: int = TOKEN_L
     null text has no bytes and no tokens, repeated rows are counted alike, and
     other columns play no part.
     """
-    counts = cached_counts(docs, model, cache)
+    # Stored before the join, whose shuffle can then be split at a very common text.
+    counts = staged(cached_counts(docs, model, cache), "token-counts")
     text = F.coalesce("text", F.lit(""))
     return (docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), text_digest(text).alias("digest"))
             .join(counts, "digest")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm.staging import ascii_lower, read
+from tradewind.llm.staging import ascii_lower, read, staged
 
 RULES = [
     ("com", "/", "allow"),
@@ -111,8 +111,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ``default`` verdict. Repeated rows are judged alike, and other columns of
     ``pages`` play no part.
     """
-    matched = matching_rules(pages, rules, default)
-    return (pages.select("page_id", "url").join(matched, "url", "left")
+    # Stored before the join, whose shuffle can then be split at a very common URL.
+    matched = staged(matching_rules(pages, rules, default), "matched-urls")
+    pages, whole = pages.select("page_id", "url"), F.coalesce(F.col("url").contains("://"), F.lit(False))
+    odd = pages.filter(~whole).select("page_id", "url", F.lit(None).cast("string").alias("rule"),
+                                      F.lit(None).cast("string").alias("verdict"))
+    return (pages.filter(whole).join(matched, "url", "left").select("page_id", "url", "rule", "verdict").unionByName(odd)
             .select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
                     "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")))
 
