@@ -31,9 +31,12 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that many of them repeat; ``n_chars`` follows the text."""
+    """The documents without the lines that many of them repeat; ``n_chars`` follows the text.
+
+    Documents that have no word left are dropped.
+    """
     kept = line_dedup.drop_common_lines(docs, line_dedup.index_lines(docs))
-    return kept.select(*[F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(f"`{c}`")
+    return kept.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*[F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(f"`{c}`")
                          for c in docs.columns])
 
 
