@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+from tradewind.plans.lookup import item_price_lookup
 from tradewind.sources import views
 from tradewind.sources.books import load_books, read_books
 
@@ -35,6 +36,13 @@ def test_only_whole_book_files_give_orders(spark, scratch_dir):
     assert names == {(2, "1.json"), (2, "2.json"), *[(3, f"{i}.json") for i in range(5)]}
 
 
+def test_lookup_leaves_the_callers_views_alone(spark, data_dir):
+    spark.range(3).createOrReplaceTempView("market_orders")
+    assert item_price_lookup(spark, os.path.join(data_dir, "sf0.001"), "").count() > 0
+    assert spark.table("market_orders").count() == 3
+    views.drop_views(spark, ["market_orders"])
+
+
 def test_views_answer_parameterized_sql(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     got = views.query(spark, root, "SELECT COUNT(*) AS n FROM price_history WHERE date BETWEEN :lo AND :hi",

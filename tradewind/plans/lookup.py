@@ -31,14 +31,16 @@ def item_price_lookup(spark: SparkSession, root: str, search: str = "drone frame
     """Today's quote and trailing average, in every region, of items whose name contains ``search``.
 
     Case and white space around ``search`` are ignored; an empty text finds
-    every item. The views it reads exist only while the query is built.
+    every item. The views it reads have names of their own and exist only while
+    the query is built.
     """
     as_of = settings.as_date(as_of)
-    views = register_views(spark, root, ["market_orders", "price_history", "item_types"])
+    views = register_views(spark, root, ["market_orders", "price_history", "item_types"], prefix="price_lookup_")
+    orders, history, items = map(spark.table, views)
     try:
         return spark.sql(_LOOKUP, args={"search": search.strip()},
-                         items=sg.item_catalog(spark.table("item_types")),
-                         quotes=qt.current_quote(spark.table("market_orders"), as_of),
-                         baselines=bl.trailing_baseline(spark.table("price_history"), as_of))
+                         items=sg.item_catalog(items),
+                         quotes=qt.current_quote(orders, as_of),
+                         baselines=bl.trailing_baseline(history, as_of))
     finally:
         drop_views(spark, views)

@@ -12,12 +12,12 @@ from tradewind.sources import tables
 from tradewind.sources.schemas import TABLES
 
 
-def register_views(spark: SparkSession, root: str, names: list[str] | None = None) -> list[str]:
-    """Register each landed table under its own name; returns the names."""
+def register_views(spark: SparkSession, root: str, names: list[str] | None = None, prefix: str = "") -> list[str]:
+    """Register each landed table under ``prefix`` and its own name; returns the views' names."""
     registered = []
     for name in names or list(TABLES):
-        tables.read_table(spark, root, name).createOrReplaceTempView(name)
-        registered.append(name)
+        tables.read_table(spark, root, name).createOrReplaceTempView(prefix + name)
+        registered.append(prefix + name)
     return registered
 
 
