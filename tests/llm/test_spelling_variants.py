@@ -61,3 +61,19 @@ def test_words_of_odd_texts(spark):
     assert sorted(r.word for r in spelling_variants.document_words(docs).collect()) == [
         "abcdefg", "abcdefgh", "letters", "letters×÷", "Àbcdefgÿ"]
     assert spelling_variants.spelling_variants(spelling_variants.document_words(docs.filter("false"))).count() == 0
+
+
+def test_tables_of_words_are_not_broadcast(spark, monkeypatch):
+    plans, staged = [], spelling_variants.staged
+
+    def noted(df, name):
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        return staged(df, name)
+
+    monkeypatch.setattr(spelling_variants, "staged", noted)
+    uses = spark.createDataFrame([("letters",)] * 20 + [("leters",), ("lettters",)] * 2, "word string")
+    words = uses.groupBy("word").agg(F.count("*").alias("n"))
+    for df in (spelling_variants.near_words(words), spelling_variants.spelling_variants(uses)):
+        plans.append(("result", df._jdf.queryExecution().executedPlan().toString()))
+    # The sizes of blocks are the one small table.
+    assert not [name for name, plan in plans if "Broadcast" in plan and name != "blocks"]

@@ -9,7 +9,9 @@ all squared distances between the words of a block and those of adjacent ones.
 Pairs at distance two or less are then compared letter by letter.
 
 Blocks are cut into slices of bounded size, and slices meet in a join, so no
-task holds more than a few slices, however common a length is.
+task holds more than a few slices, however common a length is. Tables of words
+grow with the corpus and take several times the size of their files in memory,
+so they are joined by merging and never sent whole to every machine.
 """
 
 from __future__ import annotations
@@ -131,7 +133,7 @@ def near_words(words: DataFrame) -> DataFrame:
                       F.col("slice").alias("from_slice"), F.col("chars").alias("visitor_chars"),
                       F.forall(F.array("step.*"), lambda d: d == 0).alias("within")))
     others = blocks.select(*_KEY, "slice", F.col("words").alias("others"), F.col("counts").alias("other_counts"))
-    return (visits.join(others, _KEY).filter("NOT within OR from_slice <= slice")
+    return (visits.join(others.hint("merge"), _KEY).filter("NOT within OR from_slice <= slice")
             .select(F.xxhash64(*_KEY, "slice").alias("block"), "visitor_chars",
                     (F.col("within") & (F.col("from_slice") == F.col("slice"))).alias("same"),
                     "words", "counts", "others", "other_counts")
@@ -142,7 +144,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     """(word, root): the last word reached from each word of ``forms`` (word, root), whose steps double each time."""
     while True:
         onward = forms.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        joined = staged(forms.join(onward, "root", "left").select(
+        joined = staged(forms.join(onward.hint("merge"), "root", "left").select(
             "word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "roots")
         forms = joined.select("word", "root")
         if joined.filter("moved").isEmpty():
@@ -164,11 +166,11 @@ def spelling_variants(occurrences: DataFrame, min_chars: int = MIN_CHARS, min_co
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     often = -F.col("best.less") >= FACTOR * F.col("n")
-    judged = staged(words.join(near, "word", "left").select(
+    judged = staged(words.join(near.hint("merge"), "word", "left").select(
         "word", F.when(often, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(often, -F.col("best.less")).alias("form_n")), "judged")
     roots = _roots(judged.filter("form IS NOT NULL").select("word", F.col("form").alias("root")))
-    return (judged.join(roots, "word", "left")
+    return (judged.join(roots.hint("merge"), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))
 
 
