@@ -176,3 +176,9 @@ def test_subscription_stream_places_late_requests_by_seq(spark, root, scratch_di
     got = jobs.stream_subscription_state(spark, landing, out=out)
     want = sb.merged_subscriptions(tables.subscriptions(spark, root), tables.subscription_log(spark, root))
     assert same(got, want.select(*got.columns))
+
+
+def test_baselines_of_a_day_are_stored_in_one_small_file(spark, root, scratch_dir):
+    jobs.stream_history_baselines(spark, root, out=scratch_dir)
+    days = tables.price_history(spark, root).select("date").distinct().count()
+    assert len(spark.read.parquet(f"{scratch_dir}/days").inputFiles()) == days
