@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from tests.frames import history_frame
 from tradewind.plans import alerting, audience, history, market
 from tradewind.sources import schemas
+from tradewind.operators import alerts as al
 from tradewind.operators.alerts import ALERTS
 from tradewind.sinks.writers import read_current, write_version
 from tradewind.sources.ingest import ingest_new_regions
@@ -139,3 +140,9 @@ def test_versions_show_only_once_recorded_and_replace_their_scope(spark, scratch
     assert stored() == [3, 5]
     write([], replaces={})
     assert stored() == []
+
+
+def test_alerts_are_stored_by_the_tasks_that_make_them(spark, data_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(al, "ALERTS_A_TASK", 100, raising=False)
+    got = alerting.daily_alert_run(spark, os.path.join(data_dir, "sf0.001"), out=scratch_dir)
+    assert len(got.inputFiles()) > got.count() / 200 > 2
