@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same
+from tradewind.operators import alerts
 from tradewind.operators import subscriptions as sb
 from tradewind.plans import polls as batch_polls
 from tradewind.plans.market import WATCHLIST_SQL
@@ -182,3 +183,9 @@ def test_baselines_of_a_day_are_stored_in_one_small_file(spark, root, scratch_di
     jobs.stream_history_baselines(spark, root, out=scratch_dir)
     days = tables.price_history(spark, root).select("date").distinct().count()
     assert len(spark.read.parquet(f"{scratch_dir}/days").inputFiles()) == days
+
+
+def test_stream_alerts_are_stored_by_the_tasks_that_make_them(spark, root, scratch_dir, monkeypatch):
+    monkeypatch.setattr(alerts, "ALERTS_A_TASK", 100, raising=False)
+    got = jobs.stream_alert_job(spark, root, out=scratch_dir)
+    assert len(got.inputFiles()) > got.count() / 200 > 2
